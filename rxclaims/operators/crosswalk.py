@@ -39,7 +39,7 @@ def extend_crosswalk(raw: DataFrame, crosswalk: DataFrame, run_time=None) -> Dat
     The result must be written before anything joins on it: uuid() is not
     repeatable, so the stored table is the single source of truth.
     """
-    stamp = F.current_timestamp() if run_time is None else F.lit(run_time).cast("timestamp")
+    stamp = (F.localtimestamp() if run_time is None else F.lit(run_time)).cast("timestamp_ntz")
     stored = crosswalk.select("member_number", "patient_id", "assigned_at", F.lit(False).alias("is_new"))
     new = (
         distinct_members(raw)

@@ -1,6 +1,6 @@
 -- Claim lines parsed and validated, then dispenses, written for DuckDB over
 -- the pharmacy_claims view. Query files append their own final SELECT.
-WITH raw AS (
+WITH RECURSIVE raw AS (
     SELECT * FROM pharmacy_claims
 ), flags AS (
     SELECT *,

@@ -40,7 +40,7 @@ RAW_CLAIMS_SCHEMA = T.StructType(
     [
         T.StructField("claim_seq", T.LongType()),
         T.StructField("source_file", T.StringType()),
-        T.StructField("received_at", T.TimestampType()),
+        T.StructField("received_at", T.TimestampNTZType()),
     ]
     + [T.StructField(c, T.StringType()) for c in RAW_COLUMNS]
     + [
@@ -103,5 +103,5 @@ STORED_DISPENSE_SCHEMA = T.StructType([
 CROSSWALK_SCHEMA = T.StructType([
     T.StructField("member_number", T.StringType()),
     T.StructField("patient_id", T.StringType()),
-    T.StructField("assigned_at", T.TimestampType()),
+    T.StructField("assigned_at", T.TimestampNTZType()),
 ])
