@@ -7,7 +7,6 @@ speculative task never leaves a partial file and a rerun replaces files.
 """
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,14 +15,8 @@ from pyspark.sql import functions as F
 SAFE_SEGMENT = r"^[A-Za-z0-9_][A-Za-z0-9._-]*\z"
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:(//)?", "", uri)
-    if "://" in uri:
-        return fs.FileSystem.from_uri(uri)
-    return fs.LocalFileSystem(), uri
+def _local_part(uri: str) -> str:
+    return re.sub(r"^file:(//)?", "", uri) if uri.startswith("file:") else uri
 
 
 def check_safe_ids(docs: DataFrame, key: str = "patientId") -> None:
@@ -34,26 +27,46 @@ def check_safe_ids(docs: DataFrame, key: str = "patientId") -> None:
         raise ValueError(f"patient ids that are not safe folder names: {[r[0] for r in rows]}")
 
 
-def write_patient_files(docs: DataFrame, out: str, file_name: str, key: str = "patientId", body: str = "body") -> None:
-    """Write each row's body to <out>/<key>/<file_name>, replacing an existing file."""
-    check_safe_ids(docs, key)
+def write_files(docs: DataFrame, root: str, path: str = "path", body: str = "body") -> None:
+    """Write each row's body to <root>/<path>, creating folders and replacing files.
+
+    Runs on the executors; a file appears only complete, through a rename.
+    """
 
     def write_partition(rows):
-        filesystem, root = _filesystem(out)
+        import re as _re
+        import uuid as _uuid
+
+        from pyarrow import fs as _fs
+
+        if root.startswith("file:"):
+            filesystem, base = _fs.LocalFileSystem(), _re.sub(r"^file:(//)?", "", root)
+        elif "://" in root:
+            filesystem, base = _fs.FileSystem.from_uri(root)
+        else:
+            filesystem, base = _fs.LocalFileSystem(), root
         for row in rows:
-            folder = f"{root.rstrip('/')}/{row[key]}"
+            target = f"{base.rstrip('/')}/{row[path]}"
+            folder, name = target.rsplit("/", 1)
             filesystem.create_dir(folder, recursive=True)
-            tmp = f"{folder}/.{file_name}.{uuid.uuid4().hex}.tmp"
+            tmp = f"{folder}/.{name}.{_uuid.uuid4().hex}.tmp"
             with filesystem.open_output_stream(tmp) as f:
                 f.write(row[body].encode("utf-8"))
-            filesystem.move(tmp, f"{folder}/{file_name}")
+            filesystem.move(tmp, target)
+
+    docs.select(path, body).foreachPartition(write_partition)
+
 
-    docs.select(key, body).foreachPartition(write_partition)
+def write_patient_files(docs: DataFrame, out: str, file_name: str, key: str = "patientId", body: str = "body") -> None:
+    """Write each row's body to <out>/<key>/<file_name>, replacing an existing file."""
+    check_safe_ids(docs, key)
+    rel = F.concat(F.col(key), F.lit("/" + file_name))
+    write_files(docs.select(rel.alias("path"), F.col(body).alias("body")), out)
 
 
 def read_patient_files(spark: SparkSession, out: str, file_name: str) -> DataFrame:
     """Files named exactly `file_name` anywhere under `out`, as (path relative to out, body)."""
-    root = _filesystem(out)[1].rstrip("/")
+    root = _local_part(out).rstrip("/")
     df = (
         spark.read.option("recursiveFileLookup", "true")
         .option("pathGlobFilter", file_name)
