@@ -101,8 +101,9 @@ def _strip_scheme(path: Column) -> Column:
     return F.regexp_replace(path, r"^file:(//)?", "")
 
 
-def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every physical line of the files under `root` with its 1-based line number.
+def read_numbered_lines(spark: SparkSession, root: str, files: list | None = None) -> DataFrame:
+    """Every physical line of the files under `root` (or of the listed `files`
+    under it) with its 1-based line number.
 
     Output: file_name (path relative to root), line_no, line, delivered_at
     (the file's modification time, which stands for its arrival).
@@ -111,7 +112,10 @@ def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
     if root_path.startswith("file:"):
         root_path = root_path.split(":", 1)[1].lstrip("/")
         root_path = "/" + root_path
-    text = spark.read.option("recursiveFileLookup", "true").text(root)
+    if files:
+        text = spark.read.text(files)
+    else:
+        text = spark.read.option("recursiveFileLookup", "true").text(root)
     # Evaluated directly on the scan, before any shuffle, so ids follow file order.
     scanned = text.select(
         F.col("value").alias("line"),
