@@ -21,25 +21,20 @@ ISO_FORMAT = "yyyy-MM-dd"
 STAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _date_from_parts(text: Column, pattern: str) -> Column:
-    canonical = F.concat_ws(
-        "-",
-        F.regexp_extract(text, pattern, 1),
-        F.lpad(F.regexp_extract(text, pattern, 2), 2, "0"),
-        F.lpad(F.regexp_extract(text, pattern, 3), 2, "0"),
-    )
-    # The strict parser turns impossible days such as 2018-02-30 into null.
-    return F.when(text.rlike(pattern), F.try_to_date(canonical, ISO_FORMAT))
+def _date_from_text(text: Column, pattern: str, day_format: str) -> Column:
+    # The layout is checked by the pattern; the strict parser then reads the
+    # day part and turns impossible days such as 2018-02-30 into null.
+    return F.when(text.rlike(pattern), F.try_to_date(F.substring_index(text, " ", 1), day_format))
 
 
 def parse_fill_date(c) -> Column:
     """Date of service text to a date; null for any other layout or an impossible day."""
-    return _date_from_parts(F.trim(col_of(c)), SERVICE_DATE_PATTERN)
+    return _date_from_text(F.trim(col_of(c)), SERVICE_DATE_PATTERN, "yyyy-M-d")
 
 
 def parse_stored_date(c) -> Column:
     """Stored dispense date text (yyyy-MM-dd[ HH:mm:ss]) to a date, null if unreadable."""
-    return _date_from_parts(col_of(c), STORED_DATE_PATTERN)
+    return _date_from_text(col_of(c), STORED_DATE_PATTERN, ISO_FORMAT)
 
 
 def iso_text(c) -> Column:

@@ -42,14 +42,27 @@ def _bad_number():
     )
 
 
+def _checks():
+    """(reason, condition) pairs, in the order reasons are listed."""
+    return [
+        ("missing_member", is_missing(S.MEMBER)),
+        ("missing_product", is_missing(S.PRODUCT)),
+        ("bad_date", parse_fill_date(S.SERVICE_DATE).isNull()),
+        ("bad_number", _bad_number()),
+    ]
+
+
 def reasons_column():
     """Array of rejection reasons of a raw line, in fixed order; empty if accepted."""
-    return F.array_compact(F.array(
-        F.when(is_missing(S.MEMBER), F.lit("missing_member")),
-        F.when(is_missing(S.PRODUCT), F.lit("missing_product")),
-        F.when(parse_fill_date(S.SERVICE_DATE).isNull(), F.lit("bad_date")),
-        F.when(_bad_number(), F.lit("bad_number")),
-    ))
+    return F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for reason, cond in _checks()]))
+
+
+def is_accepted():
+    """True when a raw line has no rejection reason (no array is built per line)."""
+    accepted = F.lit(True)
+    for _, cond in _checks():
+        accepted = accepted & ~cond
+    return accepted
 
 
 def parse_claims(raw: DataFrame) -> DataFrame:
@@ -96,7 +109,7 @@ def fill_defaults(parsed: DataFrame, defaults: dict | None = None) -> DataFrame:
 
 def accepted_claims(raw: DataFrame) -> DataFrame:
     """Lines with no rejection reason, with parsed values; missing quantity and days are 0."""
-    parsed = parse_claims(raw).where(F.size("reasons") == 0)
+    parsed = parse_claims(raw).where(is_accepted())
     parsed = fill_defaults(parsed, {"quantity": 0, "daysSupply": 0})
     return parsed.select("claim_seq", "source_file", "received_at", *PARSED_COLUMNS)
 
@@ -105,7 +118,7 @@ def rejected_claims(raw: DataFrame) -> DataFrame:
     """Lines with at least one reason, with all raw fields and the reasons."""
     return (
         parse_claims(raw)
-        .where(F.size("reasons") > 0)
+        .where(~is_accepted())
         .select("claim_seq", "source_file", "received_at", *S.RAW_COLUMNS, "reasons")
     )
 

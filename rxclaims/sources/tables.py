@@ -5,9 +5,24 @@ from pyspark.sql import DataFrame, SparkSession
 from rxclaims import schemas as S
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A Parquet file is split at row-group boundaries, so a table written as one
+    row group is read by a single task and every per-row expression after the
+    scan runs on one core. Only such under-split scans are redistributed
+    (round robin); a large table arrives in many splits and is left as read,
+    with no extra shuffle. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table `name` in `data_dir` (file `<data_dir>/<name>.parquet`)."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread_small_scan(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
 
 
 def read_claims(spark: SparkSession, data_dir: str) -> DataFrame:
