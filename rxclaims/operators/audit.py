@@ -31,29 +31,53 @@ def resubmitted_claims(raw: DataFrame) -> DataFrame:
     )
 
 
-def reversal_matching(claims: DataFrame) -> DataFrame:
+# Consecutive claim_seq values that share one block of the reversal search;
+# a window never holds more rows than this, however large a group of keys is.
+SEQ_BLOCK = 1 << 20
+
+
+def reversal_matching(claims: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
     """Each accepted line with negative quantity, paired with the latest earlier
     accepted line of the same member, exact product code and fill date whose
     quantity and days are its exact negation (null when there is none).
 
     Reversals are keyed by their negated amounts and originals by their own,
-    so both meet under one key; in claim_seq order, a reversal takes the
-    greatest original seen before it. No pairs are formed.
+    so both meet under one key; no pairs are formed. The latest earlier
+    original is a prefix maximum over claim_seq, split in two levels so a key
+    holding a large share of all lines is never gathered in one task:
+
+    1. within each block of `block` consecutive claim_seq values, a running
+       maximum over the block's rows of the key;
+    2. across blocks, a running maximum over one pre-aggregated row per
+       (key, block), joined back to the reversals' blocks.
     """
     key = ["memberNumber", "productId", "fillDate", "_q", "_d"]
+    blk = F.floor(F.col("claim_seq") / F.lit(block)).cast("bigint").alias("_blk")
     originals = claims.where(F.col("quantity") > 0).select(
         *key[:3], F.col("quantity").alias("_q"), F.col("daysSupply").alias("_d"),
-        "claim_seq", F.lit(False).alias("_rev"),
+        "claim_seq", blk, F.lit(False).alias("_rev"),
     )
     reversals = claims.where(F.col("quantity") < 0).select(
         *key[:3], (-F.col("quantity")).alias("_q"), (-F.col("daysSupply")).alias("_d"),
-        "claim_seq", F.lit(True).alias("_rev"),
+        "claim_seq", blk, F.lit(True).alias("_rev"),
     )
-    w = Window.partitionBy(*key).orderBy("claim_seq").rowsBetween(Window.unboundedPreceding, -1)
-    matched = F.max(F.when(~F.col("_rev"), F.col("claim_seq"))).over(w)
-    return (
+    in_block = Window.partitionBy(*key, "_blk").orderBy("claim_seq").rowsBetween(Window.unboundedPreceding, -1)
+    within = (
         originals.unionByName(reversals)
-        .select("claim_seq", "_rev", matched.alias("matched_seq"))
+        .select(*key, "_blk", "claim_seq", "_rev",
+                F.max(F.when(~F.col("_rev"), F.col("claim_seq"))).over(in_block).alias("_in_block"))
         .where(F.col("_rev"))
-        .select("claim_seq", "matched_seq")
+    )
+    block_rows = (
+        originals.groupBy(*key, "_blk").agg(F.max("claim_seq").alias("_m"))
+        .unionByName(reversals.select(*key, "_blk", F.lit(None).cast("bigint").alias("_m")))
+        .groupBy(*key, "_blk").agg(F.max("_m").alias("_m"))
+    )
+    earlier = Window.partitionBy(*key).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
+    before = block_rows.select(
+        *[F.col(c).alias(f"_b{c}") for c in key + ["_blk"]], F.max("_m").over(earlier).alias("_before")
+    )
+    cond = [F.col(c).eqNullSafe(F.col(f"_b{c}")) for c in key + ["_blk"]]
+    return within.join(before, cond, "left").select(
+        "claim_seq", F.greatest("_in_block", "_before").alias("matched_seq")
     )
