@@ -52,27 +52,25 @@ def reversal_matching(claims: DataFrame, block: int = SEQ_BLOCK) -> DataFrame:
        (key, block), joined back to the reversals' blocks.
     """
     key = ["memberNumber", "productId", "fillDate", "_q", "_d"]
-    blk = F.floor(F.col("claim_seq") / F.lit(block)).cast("bigint").alias("_blk")
-    originals = claims.where(F.col("quantity") > 0).select(
-        *key[:3], F.col("quantity").alias("_q"), F.col("daysSupply").alias("_d"),
-        "claim_seq", blk, F.lit(False).alias("_rev"),
+    rev = F.col("quantity") < 0
+    rows = claims.where(F.col("quantity") != 0).select(
+        "memberNumber", "productId", "fillDate",
+        F.when(rev, -F.col("quantity")).otherwise(F.col("quantity")).alias("_q"),
+        F.when(rev, -F.col("daysSupply")).otherwise(F.col("daysSupply")).alias("_d"),
+        "claim_seq",
+        F.floor(F.col("claim_seq") / F.lit(block)).cast("bigint").alias("_blk"),
+        rev.alias("_rev"),
     )
-    reversals = claims.where(F.col("quantity") < 0).select(
-        *key[:3], (-F.col("quantity")).alias("_q"), (-F.col("daysSupply")).alias("_d"),
-        "claim_seq", blk, F.lit(True).alias("_rev"),
-    )
-    in_block = Window.partitionBy(*key, "_blk").orderBy("claim_seq").rowsBetween(Window.unboundedPreceding, -1)
+    original_seq = F.when(~F.col("_rev"), F.col("claim_seq"))
+    running = Window.partitionBy(*key, "_blk").orderBy("claim_seq").rowsBetween(Window.unboundedPreceding, -1)
     within = (
-        originals.unionByName(reversals)
-        .select(*key, "_blk", "claim_seq", "_rev",
-                F.max(F.when(~F.col("_rev"), F.col("claim_seq"))).over(in_block).alias("_in_block"))
+        rows.select(*key, "_blk", "claim_seq", "_rev", F.max(original_seq).over(running).alias("_in_block"))
         .where(F.col("_rev"))
     )
-    block_rows = (
-        originals.groupBy(*key, "_blk").agg(F.max("claim_seq").alias("_m"))
-        .unionByName(reversals.select(*key, "_blk", F.lit(None).cast("bigint").alias("_m")))
-        .groupBy(*key, "_blk").agg(F.max("_m").alias("_m"))
-    )
+    # One row per (key, block) holding a line: the block's greatest original
+    # (partial aggregation absorbs a hot key before the shuffle), then the
+    # greatest one over all earlier blocks of the key.
+    block_rows = rows.groupBy(*key, "_blk").agg(F.max(original_seq).alias("_m"))
     earlier = Window.partitionBy(*key).orderBy("_blk").rangeBetween(Window.unboundedPreceding, -1)
     before = block_rows.select(
         *[F.col(c).alias(f"_b{c}") for c in key + ["_blk"]], F.max("_m").over(earlier).alias("_before")
