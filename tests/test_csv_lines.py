@@ -11,7 +11,7 @@ from rxclaims.sources.csv_lines import bind_by_header, csv_file_audit, read_numb
 
 
 def brute_split(line):
-    """Reference reader of one line by the feed's quoting rules; None if it does not split."""
+    """Plain character-by-character reader of one line by the feed's quoting rules; None if it does not split."""
     out, i, n = [], 0, len(line)
     while True:
         if i < n and line[i] == '"':
@@ -99,7 +99,7 @@ def encode(fields, quote_mask, bare_inch):
 @given(st.lists(st.tuples(st.lists(field_text, min_size=1, max_size=5), st.integers(0, 31), st.booleans()),
                 min_size=1, max_size=20),
        st.lists(st.text(alphabet=st.sampled_from(list('a,"')), max_size=6), max_size=10))
-def test_tokenizer_matches_reference_reader(spark, encoded, junk):
+def test_tokenizer_matches_plain_reader(spark, encoded, junk):
     lines = [encode(fields, [(mask >> k) & 1 for k in range(len(fields))], bare) for fields, mask, bare in encoded]
     lines += junk
     assert split_all(spark, lines) == [brute_split(x) for x in lines]
