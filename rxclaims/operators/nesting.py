@@ -1,8 +1,10 @@
 """Per-patient documents: a patient's records as one ordered list or JSON array.
 
-A document is one output row per patient by definition, so each patient's
-records meet in one task; everything before that (typing, the JSON text of
-each record) is computed row by row on every task.
+A document returned as a row is one row per patient by definition, so each
+patient's records meet in one task; everything before that (typing, the JSON
+text of each record) is computed row by row on every task. Document files are
+written from the per-record texts by `rxclaims.sinks.documents`, streaming,
+without building such rows.
 """
 
 from pyspark.sql import DataFrame
@@ -16,6 +18,10 @@ SORT_FIELDS = ["ndc9", "fillDate"] + [c for c in RECORD_FIELDS if c not in ("ndc
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
+# Record order inside a patient's dispense and era documents (ascending, nulls first).
+DISPENSE_ORDER = ["ndc9", "fillDate", "json"]
+ERA_ORDER = ["genericName", "json"]
+
 
 def nest_by_patient(dispenses: DataFrame) -> DataFrame:
     """One row per patient: record count and the records sorted by ndc9, fill date, then the rest."""
@@ -29,18 +35,20 @@ def nest_by_patient(dispenses: DataFrame) -> DataFrame:
 
 
 def dispense_json_record(dispenses: DataFrame) -> DataFrame:
-    """Each dispense with the JSON text of its twelve-field record (dates as yyyy-MM-dd 00:00:00)."""
+    """Each dispense with a patient id, with the JSON text of its twelve-field record
+    (dates as yyyy-MM-dd 00:00:00)."""
     fields = [stamp_text("fillDate").alias("fillDate") if c == "fillDate" else F.col(c) for c in DISPENSE_COLUMNS]
-    return dispenses.select(
+    return dispenses.where(F.col("patientId").isNotNull()).select(
         "patientId", "ndc9", "fillDate", F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json")
     )
 
 
 def era_json_record(eras: DataFrame) -> DataFrame:
+    """Each era with a patient id, with the JSON text of its fourteen-field record."""
     fields = [
         stamp_text(c).alias(c) if c in ("firstFillDate", "lastFillDate") else F.col(c) for c in ERA_COLUMNS
     ]
-    return eras.select("patientId", "genericName", F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json"))
+    return eras.where(F.col("patientId").isNotNull()).select("patientId", "genericName", F.to_json(F.struct(*fields), JSON_OPTIONS).alias("json"))
 
 
 def _json_array(sorted_col) -> F.Column:
@@ -50,17 +58,17 @@ def _json_array(sorted_col) -> F.Column:
 def encode_patient_json(dispenses: DataFrame) -> DataFrame:
     """One row per patient: the JSON array text of its dispense records,
     sorted by ndc9 (null first), fill date, then record text; nulls kept as JSON null."""
-    records = dispense_json_record(dispenses.where(F.col("patientId").isNotNull()))
+    records = dispense_json_record(dispenses)
     docs = records.groupBy("patientId").agg(
-        F.array_sort(F.collect_list(F.struct("ndc9", "fillDate", "json"))).alias("_sorted")
+        F.array_sort(F.collect_list(F.struct(*DISPENSE_ORDER))).alias("_sorted")
     )
     return docs.select("patientId", _json_array("_sorted").alias("json"))
 
 
 def encode_era_json(eras: DataFrame) -> DataFrame:
     """One row per patient: the JSON array text of its eras, sorted by generic name."""
-    records = era_json_record(eras.where(F.col("patientId").isNotNull()))
+    records = era_json_record(eras)
     docs = records.groupBy("patientId").agg(
-        F.array_sort(F.collect_list(F.struct("genericName", "json"))).alias("_sorted")
+        F.array_sort(F.collect_list(F.struct(*ERA_ORDER))).alias("_sorted")
     )
     return docs.select("patientId", _json_array("_sorted").alias("json"))

@@ -16,9 +16,9 @@ from rxclaims.functions import DEFAULT_SALT
 from rxclaims.operators import claims
 from rxclaims.operators.dispense import medication_dispense
 from rxclaims.operators.era import medication_era
-from rxclaims.operators.nesting import encode_era_json, encode_patient_json
+from rxclaims.operators.nesting import DISPENSE_ORDER, ERA_ORDER, dispense_json_record, era_json_record
 from rxclaims.session import new_run_dir
-from rxclaims.sinks.documents import check_safe_ids, read_patient_files, write_files, write_patient_files
+from rxclaims.sinks.documents import check_safe_ids, read_patient_files, write_json_arrays, write_patient_json
 from rxclaims.sources.csv_lines import claims_from_csv
 from rxclaims.sources.documents import scan_patient_tree
 
@@ -46,8 +46,7 @@ def csv_dispense_documents(
     """Stage 1 as files; returns (patientId, path relative to out_dir, body) read back."""
     work_dir = work_dir or new_run_dir(spark, "csv-dispense")
     dispenses = _dispense_table(spark, csv_root, work_dir, salt)
-    docs = encode_patient_json(dispenses).withColumnRenamed("json", "body")
-    write_patient_files(docs, out_dir, DISPENSE_FILE)
+    write_patient_json(dispense_json_record(dispenses), out_dir, DISPENSE_FILE, DISPENSE_ORDER)
     return _this_run(read_patient_files(spark, out_dir, DISPENSE_FILE), dispenses)
 
 
@@ -57,14 +56,13 @@ def patient_tree_eras(spark: SparkSession, tree_root: str) -> DataFrame:
     folders = records.groupBy("patientId").agg(
         F.min(F.regexp_replace("path", r"/[^/]*$", "")).alias("folder")
     )
-    eras = encode_era_json(medication_era(records.drop("path", "idx")))
-    docs = eras.join(folders, "patientId").select(
-        "patientId", F.concat("folder", F.lit("/" + ERA_FILE)).alias("path"), F.col("json").alias("body")
-    )
+    eras = era_json_record(medication_era(records.drop("path", "idx")))
+    docs = eras.join(folders, "patientId").withColumn("path", F.concat("folder", F.lit("/" + ERA_FILE)))
     check_safe_ids(docs)
-    write_files(docs, tree_root)
+    write_json_arrays(docs, tree_root, ERA_ORDER)
     written = read_patient_files(spark, tree_root, ERA_FILE)
-    return written.join(docs.select("patientId", "path"), "path").select("patientId", "path", "body")
+    targets = docs.select("patientId", "path").distinct()
+    return written.join(targets, "path").select("patientId", "path", "body")
 
 
 def claims_csv_to_patient_files(
@@ -77,10 +75,8 @@ def claims_csv_to_patient_files(
     """
     work_dir = work_dir or new_run_dir(spark, "csv-documents")
     dispenses = _dispense_table(spark, csv_root, work_dir, salt)
-    docs = encode_patient_json(dispenses).withColumnRenamed("json", "body")
-    write_patient_files(docs, out_dir, DISPENSE_FILE)
-    era_docs = encode_era_json(medication_era(dispenses)).withColumnRenamed("json", "body")
-    write_patient_files(era_docs, out_dir, ERA_FILE)
+    write_patient_json(dispense_json_record(dispenses), out_dir, DISPENSE_FILE, DISPENSE_ORDER)
+    write_patient_json(era_json_record(medication_era(dispenses)), out_dir, ERA_FILE, ERA_ORDER)
     name = posixpath.basename(out_dir.rstrip("/"))
     files = read_patient_files(spark, out_dir, DISPENSE_FILE).unionByName(read_patient_files(spark, out_dir, ERA_FILE))
     return _this_run(files, dispenses).select(F.concat(F.lit(name + "/"), "path").alias("path"), "body")

@@ -71,6 +71,6 @@ def sink_bucketed_parquet(spark: SparkSession, data_dir: str, n: int = parquet.D
 
 def sink_patient_json(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "dispense-json")
-    docs = nesting.encode_patient_json(typed_dispenses(spark, data_dir)).withColumnRenamed("json", "body")
-    documents.write_patient_files(docs, out, "MedicationDispense.json")
+    records = nesting.dispense_json_record(typed_dispenses(spark, data_dir))
+    documents.write_patient_json(records, out, "MedicationDispense.json", nesting.DISPENSE_ORDER)
     return documents.read_patient_files(spark, out, "MedicationDispense.json")

@@ -96,3 +96,25 @@ def test_partitioned_and_bucketed_parquet(spark, tmp_dir):
     after = parquet.read_bucketed(spark, f"{tmp_dir}/bk", DISPENSE_SCHEMA).collect()
     assert len([r for r in after if r.bucket == bucket_of_p1]) == 1
     assert len([r for r in after if r.patientId == "p2"]) == 3 or bucket_of_p1 == [r.bucket for r in rows if r.patientId == "p2"][0]
+
+
+def test_streamed_patient_json_equals_encoded_documents(spark, tmp_dir):
+    from rxclaims.operators.nesting import DISPENSE_ORDER, dispense_json_record
+
+    # Invented dispenses: one patient with many records (spanning Arrow batches), one with one.
+    many = [("p1", f"{i % 7:09d}", "A", "G1", D(2020, 1, 1 + i % 28), float(i), i, 1.0, "0", 0, "TAB", None)
+            for i in range(50)]
+    rows = many + ROWS[2:] + [("p3", None, None, None, D(2021, 5, 5), 0.0, 0, 0.0, "0", None, None, None)]
+    df = spark.createDataFrame(rows, DISPENSE_SCHEMA)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        files = documents.write_patient_json(dispense_json_record(df), tmp_dir, "MedicationDispense.json", DISPENSE_ORDER)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert files == 3
+    written = {r.path: r.body for r in documents.read_patient_files(spark, tmp_dir, "MedicationDispense.json").collect()}
+    encoded = {f"{r.patientId}/MedicationDispense.json": r.json for r in encode_patient_json(df).collect()}
+    assert written == encoded
+    assert len(json.loads(written["p1/MedicationDispense.json"])) == 50
+    assert not [n for n in os.listdir(os.path.join(tmp_dir, "p1")) if n.endswith(".tmp")]
