@@ -73,23 +73,34 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     header names. A file whose header lacks a claim column marks all its lines
     malformed.
     """
+    # Per file (a small table): each claim column's position in the header,
+    # whether all of them are present, and the header's field count. Computed
+    # before the join so the per-line expressions stay small.
+    names = F.col("_names")
+    bindable = F.coalesce(F.size(names) > 0, F.lit(False))
+    for h in S.RAW_HEADERS:
+        bindable = bindable & (F.array_position(names, h) > 0)
     headers = (
         lines.where(F.col("line_no") == 1)
         .select("file_name", split_line("line").alias("_names"))
         .dropDuplicates(["file_name"])
+        .select(
+            "file_name",
+            F.array(*[F.array_position(names, h).cast("int") for h in S.RAW_HEADERS]).alias("_pos"),
+            bindable.alias("_bindable"),
+            F.size(names).alias("_ncols"),
+        )
     )
     body = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
         "file_name", "line_no", split_line("line").alias("_fields")
     )
     joined = body.join(headers, "file_name", "left")
-    positions = {h: F.array_position(F.col("_names"), h) for h in S.RAW_HEADERS}
-    bindable = F.coalesce(F.size("_names") > 0, F.lit(False))
-    for p in positions.values():
-        bindable = bindable & (p > 0)
-    ok = F.col("_fields").isNotNull() & bindable & (F.size("_fields") == F.size("_names"))
+    ok = F.col("_fields").isNotNull() & F.coalesce(F.col("_bindable"), F.lit(False)) & (
+        F.size("_fields") == F.col("_ncols")
+    )
     fields = [
-        F.when(ok, F.element_at("_fields", F.when(ok, positions[h]).otherwise(F.lit(1)).cast("int"))).alias(h.lower())
-        for h in S.RAW_HEADERS
+        F.when(ok, F.element_at("_fields", F.element_at("_pos", i + 1))).alias(h.lower())
+        for i, h in enumerate(S.RAW_HEADERS)
     ]
     return joined.select(
         "file_name", "line_no", F.coalesce(~ok, F.lit(True)).alias("malformed"),
