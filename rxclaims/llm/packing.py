@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.llm.text_batches import slices
-from rxclaims.llm.tokenizing import TextEncoder
+from rxclaims.llm.tokenizing import text_encoder
 
 LENGTH = 2048
 #: Cost of a token pair's attention against a token's other work.
@@ -88,7 +88,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int, length: int = LENGTH
     """
 
     def tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         ends: list[tuple] = []  # doc_id, start, ids, doc_tokens
         held = 0

@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rxclaims.llm import packing, token_files, tree_bpe
+from rxclaims.llm import language_id, packing, quality_rules, token_files, toxicity, tree_bpe
 from rxclaims.llm.tables import read
 
 
@@ -19,6 +20,30 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(folds: int) -> F.Column:
+    """A document's fold, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; fold 0 of 5 is held out from learning."""
+    documents, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    scores = toxicity.score(documents, toxicity.fit(documents, labels.where(fold(5) != 0)))
+    return scores.select("doc_id", (fold(5) == 0).alias("held_out"), "score", "predicted", "passages")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by the quality rules."""
+    return quality_rules.judge(read(spark, data_dir, "documents"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents; fold 2 of 4 is held out from learning."""
+    documents = read(spark, data_dir, "documents")
+    model = language_id.fit(documents.where(fold(4) != 2), tokenizer_file("piece_bpe_32k.model"))
+    return language_id.predict(documents, model).select("doc_id", (fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
 def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token-id files; report each document's place and checksum from the files."""
     return token_files.token_files(spark, read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=2)

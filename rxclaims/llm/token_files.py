@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from rxclaims.llm.elias_fano import Monotone
 from rxclaims.llm.tables import stored
 from rxclaims.llm.text_batches import slices
-from rxclaims.llm.tokenizing import TextEncoder
+from rxclaims.llm.tokenizing import text_encoder
 from rxclaims.session import new_run_dir
 
 MARK = b"TOKENIDS"
@@ -137,7 +137,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     storage.create_dir(inner, recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         task = TaskContext.get().partitionId()
         writer, number, missing, done = None, 0, 0, []
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ class TextEncoder:
     distinct cuts are remembered between slices.
     """
 
-    def __init__(self, path: str, capacity: int = 800_000) -> None:
+    def __init__(self, path: str, capacity: int = 1_200_000) -> None:
         tokenizer = Tokenizer.from_file(path)
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
         self.tokenize = tokenizer.model.tokenize
@@ -124,3 +125,9 @@ class TextEncoder:
         parts = pa.ListArray.from_arrays(pa.array(np.array(self.starts)), pa.array(np.array(self.ids))).take(pa.array(of_cut))
         stops = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy(), dtype=np.int64)])
         return parts.flatten().to_numpy(), stops[ends]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this worker process, with what it remembers from earlier tasks."""
+    return TextEncoder(path)
