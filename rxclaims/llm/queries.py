@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxclaims.llm import language_id, packing, quality_rules, token_files, toxicity, tree_bpe
+from rxclaims.llm import language_id, ngram_join, packing, quality_rules, token_files, toxicity, tree_bpe, vector_duplicates
 from rxclaims.llm.tables import read
 
 
@@ -57,3 +57,14 @@ def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings of a cosine of 0.95 or more."""
+    vectors = read(spark, data_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    return vector_duplicates.near_duplicates(vectors, threshold=0.95)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents whose five-word n-gram sets have a Jaccard index of 0.8 or more."""
+    return ngram_join.similar_documents(read(spark, data_dir, "documents"))

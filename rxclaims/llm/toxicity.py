@@ -33,6 +33,8 @@ STEMS = (7, 6, 5, 4)
 PRIOR, LEAST_TEXTS, DRIFT = 1.0, 3, 2.0
 #: A passage is significant if at most so many like it are expected in a clean text by chance.
 SIGNIFICANT = 0.01
+#: Evidence beyond which a text is no likelier toxic.
+CERTAIN = 30.0
 SCORES = "doc_id long, score double, predicted int, passages array<struct<first_word: int, last_word: int, weight: double>>"
 PASSAGES = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("weight", pa.float64())]))
 
@@ -121,7 +123,7 @@ class ToxicityModel:
         for t in [t for t, segments in enumerate(found) if segments]:
             sums = np.sort([weight for _, _, weight in found[t]])[::-1]
             out[t] = np.cumsum(self.scale * sums + rare[t] + np.log(np.arange(1, len(sums) + 1))).max()
-        return out
+        return np.minimum(out, CERTAIN)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * evidence, -500, 500)))
@@ -147,7 +149,8 @@ def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ b))
         slope = design.T @ (weight * (y - p)) - 0.01 * b
-        b += np.linalg.solve((design * (weight * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), slope)
+        step = np.linalg.solve((design * (weight * p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2), slope)
+        b += step / max(1.0, abs(step).max())  # a full step may overshoot where the labels are far apart
         if abs(slope).max() < 1e-6:
             break
     return float(b[0] - b[1] * center / spread), float(b[1] / spread)
