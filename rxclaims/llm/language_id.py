@@ -141,6 +141,19 @@ def fit(labelled: DataFrame, vocabulary: str, per_language: int = 2000, smoothin
     return LanguageModel.of(languages, [pieces[i] for i in usable], shares[usable])
 
 
+def classify(texts: pa.Array, model: LanguageModel, values: WordValues) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest language of each text, and its score."""
+    words = Words(texts)
+    total = sum_by_text(values.of(words.distinct)[words.codes], words.offsets)
+    lettered = (total[:, -1] > 0) & (len(model.languages) > 0)
+    best, score = np.full(len(total), len(model.languages)), np.zeros(len(total))
+    if lettered.any():
+        evidence = total[lettered, :-1] / np.sqrt(total[lettered, -1:])
+        best[lettered] = evidence.argmax(axis=1)
+        score[lettered] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+    return np.array([*model.languages, UNKNOWN], object)[best], score
+
+
 def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The likeliest language of doc_id and text of each document.
 
@@ -152,18 +165,21 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)  # pieces of the vocabulary times languages
 
     def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        values = WordValues(model.of_words, capacity=600_000)
-        names = np.array([*model.languages, UNKNOWN], object)
+        values = WordValues(shared.value.of_words, capacity=600_000)
         for batch in slices(batches, "text"):
-            words = Words(batch.column("text"))
-            total = sum_by_text(values.of(words.distinct)[words.codes], words.offsets)
-            lettered = (total[:, -1] > 0) & (len(model.languages) > 0)
-            best, score = np.full(len(total), len(model.languages)), np.zeros(len(total))
-            if lettered.any():
-                evidence = total[lettered, :-1] / np.sqrt(total[lettered, -1:])
-                best[lettered] = evidence.argmax(axis=1)
-                score[lettered] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names[best], pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+            names, score = classify(batch.column("text"), shared.value, values)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(predictions, PREDICTIONS)
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose text has a language, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # pieces of the vocabulary times languages
+
+    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = WordValues(shared.value.of_words, capacity=600_000)
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(classify(batch.column("text"), shared.value, values)[0] != UNKNOWN))
+
+    return documents.mapInArrow(identified, documents.schema)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxclaims.llm import language_id, ngram_join, packing, quality_rules, token_files, toxicity, tree_bpe, vector_duplicates
+from rxclaims.llm import language_id, license_scan, ngram_join, packing, quality_rules, token_files, toxicity, tree_bpe, vector_duplicates
 from rxclaims.llm.tables import read
 
 
@@ -68,3 +68,8 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link all documents whose five-word n-gram sets have a Jaccard index of 0.8 or more."""
     return ngram_join.similar_documents(read(spark, data_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find common licence notices in all documents."""
+    return license_scan.find_notices(read(spark, data_dir, "documents"), license_scan.common_notices(spark))

@@ -204,6 +204,19 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 10_000, max_te
     return model
 
 
+def keep_clean(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The documents whose text isn't predicted to be toxic, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # at most max_terms terms
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = WordValues(shared.value.of_words)
+        for batch in slices(batches, "text"):
+            found = shared.value.passages(batch.column("text"), values)
+            yield batch.filter(pa.array(shared.value.probability(shared.value.evidence(*found)) < 0.5))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score doc_id and text of each document, and list its significant passages by word numbers.
 
