@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketch (2^14 registers).
 DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch per group (2^14 slots), which is exact for small groups.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: relative rank error 1 / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -26,7 +28,7 @@ def approx_patients_per_generic(dispenses: DataFrame, key: str = "patientId") ->
         .groupBy("genericName")
         .agg(
             F.count(F.lit(1)).alias("dispenses"),
-            F.approx_count_distinct(key, DISTINCT_RSD).cast("double").alias("patients_estimate"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(key, F.lit(SKETCH_BITS))).cast("double").alias("patients_estimate"),
         )
     )
 

@@ -121,7 +121,9 @@ def dispense_conservation(claims: DataFrame, dispenses_by_member: DataFrame, sal
         F.sum("quantity").alias("claim_quantity"), F.sum("daysSupply").alias("claim_days")
     )
     dispense_totals = dispenses_by_member.groupBy("memberNumber").agg(
-        F.sum("quantity").alias("dispense_quantity"), F.sum("daysSupply").alias("dispense_days")
+        # Back to the lines' three decimals, so that both sides are exact sums.
+        F.sum(F.col("quantity").cast("decimal(28,3)")).alias("dispense_quantity"),
+        F.sum("daysSupply").alias("dispense_days"),
     )
     return line_totals.join(dispense_totals, "memberNumber", "full_outer").select(
         pseudonym("memberNumber", salt).alias("patientId"),

@@ -76,7 +76,10 @@ def claims_csv_to_patient_files(
     work_dir = work_dir or new_run_dir(spark, "csv-documents")
     dispenses = _dispense_table(spark, csv_root, work_dir, salt)
     write_patient_json(dispense_json_record(dispenses), out_dir, DISPENSE_FILE, DISPENSE_ORDER)
-    write_patient_json(era_json_record(medication_era(dispenses)), out_dir, ERA_FILE, ERA_ORDER)
+    eras = medication_era(dispenses)
+    write_patient_json(era_json_record(eras), out_dir, ERA_FILE, ERA_ORDER)
     name = posixpath.basename(out_dir.rstrip("/"))
-    files = read_patient_files(spark, out_dir, DISPENSE_FILE).unionByName(read_patient_files(spark, out_dir, ERA_FILE))
-    return _this_run(files, dispenses).select(F.concat(F.lit(name + "/"), "path").alias("path"), "body")
+    files = _this_run(read_patient_files(spark, out_dir, DISPENSE_FILE), dispenses).unionByName(
+        _this_run(read_patient_files(spark, out_dir, ERA_FILE), eras)
+    )
+    return files.select(F.concat(F.lit(name + "/"), "path").alias("path"), "body")

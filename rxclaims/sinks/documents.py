@@ -11,8 +11,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rxclaims.sources.csv_lines import plain_path
+
 # Patient ids must be plain folder names: letters, digits, dot, dash and underscore.
-SAFE_SEGMENT = r"^[A-Za-z0-9_][A-Za-z0-9._-]*\z"
+# Spark skips folders whose name begins with an underscore or a dot.
+SAFE_SEGMENT = r"^[A-Za-z0-9][A-Za-z0-9._-]*\z"
 
 
 def _local_part(uri: str) -> str:
@@ -91,7 +94,6 @@ def write_json_arrays(records: DataFrame, root: str, order: list, path: str = "p
         import uuid as _uuid
 
         import pyarrow as pa
-        import pyarrow.compute as pc
 
         state = {"path": None, "stream": None, "tmp": None, "target": None}
         done = []
@@ -112,6 +114,23 @@ def write_json_arrays(records: DataFrame, root: str, order: list, path: str = "p
             state["stream"] = filesystem.open_output_stream(state["tmp"])
             state["stream"].write(b"[")
 
+        def drop():
+            """Leave no partial file of a failed task behind."""
+            if state["stream"] is not None:
+                state["stream"].close()
+                filesystem.delete_file(state["tmp"])
+
+        try:
+            write_all(batches, state, open_file, close)
+        except BaseException:
+            drop()
+            raise
+        yield pa.RecordBatch.from_arrays([pa.array(done, pa.string())], names=["path"])
+
+    def write_all(batches, state, open_file, close):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -130,7 +149,6 @@ def write_json_arrays(records: DataFrame, root: str, order: list, path: str = "p
                 run = pa.ListArray.from_arrays(pa.array([0, end - start], pa.int32()), texts.slice(start, end - start))
                 state["stream"].write(pc.binary_join(run, ", ")[0].as_py().encode("utf-8"))
         close()
-        yield pa.RecordBatch.from_arrays([pa.array(done, pa.string())], names=["path"])
 
     return rows.mapInArrow(write_batches, "path string").count()
 
@@ -155,6 +173,5 @@ def read_patient_files(spark: SparkSession, out: str, file_name: str) -> DataFra
         .option("wholetext", "true")
         .text(out)
     )
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    rel = F.substring(path, len(root) + 2, 1 << 20)
+    rel = F.substr(plain_path(F.col("_metadata.file_path")), F.lit(len(root) + 2))
     return df.select(rel.alias("path"), F.col("value").alias("body"))

@@ -7,14 +7,21 @@ from pyspark.sql import types as T
 DEFAULT_BUCKETS = 64
 
 
-def write_by_patient(df: DataFrame, path: str, key: str = "patientId", mode: str = "overwrite") -> None:
-    """One folder per patient (`patientId=<id>`), replacing earlier output.
+def write_by_patient(
+    df: DataFrame, path: str, key: str = "patientId", mode: str = "overwrite", tasks: int | None = None,
+    files_per_patient: int = 2,
+) -> None:
+    """One folder per patient (`patientId=<id>`), replacing all earlier output.
 
-    The rebalance hint lets adaptive execution give each patient few files:
-    small patients are packed together and a very large patient is split over
-    several tasks instead of one.
+    Opening a file costs more than its few rows, so patients are dealt to a
+    fixed number of tasks (the session's shuffle partitions if not given)
+    whatever their bytes. A patient's rows go to up to `files_per_patient`
+    tasks by a hash of the row, which splits a very large patient.
     """
-    df.hint("rebalance", key).write.mode(mode).partitionBy(key).parquet(path)
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_patient))
+    dealt = df.repartition(tasks, F.col(key), share)
+    dealt.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(key).parquet(path)
 
 
 def read_by_patient(spark: SparkSession, path: str, schema: T.StructType, key: str = "patientId") -> DataFrame:
@@ -32,18 +39,20 @@ def patient_bucket(key: str = "patientId", n: int = DEFAULT_BUCKETS) -> F.Column
 
 
 def write_bucketed(
-    df: DataFrame, path: str, n: int = DEFAULT_BUCKETS, key: str = "patientId", mode: str = "overwrite"
+    df: DataFrame, path: str, n: int = DEFAULT_BUCKETS, key: str = "patientId", mode: str = "overwrite",
+    replace_all: bool = False,
 ) -> None:
     """Rows in `bucket=<b>` folders, b a hash of the patient id.
 
-    Dynamic partition overwrite replaces only the buckets present in `df`, so
-    one bucket can be rewritten without touching the others.
+    Only the buckets present in `df` are replaced, so one bucket can be
+    rewritten without touching the others; with `replace_all` the whole
+    dataset is.
     """
     (
         df.withColumn("bucket", patient_bucket(key, n))
         .hint("rebalance", "bucket")
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
         .partitionBy("bucket")
         .parquet(path)
     )

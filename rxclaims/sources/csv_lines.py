@@ -35,7 +35,7 @@ FIELD_PATTERN = f",({FIELD})"
 
 def _unquote(field: Column) -> Column:
     """Field text to its value; an empty value is null."""
-    body = F.substring(field, 2, 1 << 30)
+    body = F.substr(field, F.lit(2))
     trailing = F.length(F.regexp_extract(body, '"*$', 0))
     n = F.length(body)
     # An odd run of closing quotes ends with a single closing quote; an even
@@ -82,8 +82,8 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
         bindable = bindable & (F.array_position(names, h) > 0)
     headers = (
         lines.where(F.col("line_no") == 1)
+        .groupBy("file_name").agg(F.min("line").alias("line"))  # one of them if deliveries differ, always the same
         .select("file_name", split_line("line").alias("_names"))
-        .dropDuplicates(["file_name"])
         .select(
             "file_name",
             F.array(*[F.array_position(names, h).cast("int") for h in S.RAW_HEADERS]).alias("_pos"),
@@ -108,8 +108,9 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
     )
 
 
-def _strip_scheme(path: Column) -> Column:
-    return F.regexp_replace(path, r"^file:(//)?", "")
+def plain_path(path: Column) -> Column:
+    """A file's path as delivered: without the scheme of local files and with percent codes decoded."""
+    return F.url_decode(F.replace(F.regexp_replace(path, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
 
 
 def read_numbered_lines(spark: SparkSession, root: str, files: list | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def read_numbered_lines(spark: SparkSession, root: str, files: list | None = Non
     # Evaluated directly on the scan, before any shuffle, so ids follow file order.
     scanned = text.select(
         F.col("value").alias("line"),
-        _strip_scheme(F.col("_metadata.file_path")).alias("_path"),
+        plain_path(F.col("_metadata.file_path")).alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("_metadata.file_modification_time").alias("_mtime"),
         F.monotonically_increasing_id().alias("_row"),
@@ -144,7 +145,7 @@ def read_numbered_lines(spark: SparkSession, root: str, files: list | None = Non
     )
     numbered = scanned.join(splits, ["_path", "_block"])
     return numbered.select(
-        F.substring("_path", len(root_path) + 2, 1 << 20).alias("file_name"),
+        F.substr("_path", F.lit(len(root_path) + 2)).alias("file_name"),
         (F.col("_offset") + (F.col("_row") - F.col("_first")) + 1).alias("line_no"),
         "line",
         F.col("_mtime").cast("timestamp_ntz").alias("delivered_at"),
@@ -181,15 +182,14 @@ def csv_file_audit(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("line_no") == 1, 1)).alias("deliveries")
     )
     distinct = lines.select("file_name", "line_no", "line").distinct()
-    parsed = bind_by_header(distinct).select("file_name", "line_no", "malformed")
-    body = distinct.where(F.col("line_no") > 1).join(parsed, ["file_name", "line_no"], "left")
-    counts = body.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("line") == "", 1)).alias("blank_lines"),
+    counts = distinct.where(F.col("line_no") > 1).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("line") == "", 1)).alias("blank_lines")
+    )
+    parsed = bind_by_header(distinct).groupBy("file_name").agg(
         F.count(F.when(F.col("malformed"), 1)).alias("malformed_lines"),
         F.count(F.when(~F.col("malformed"), 1)).alias("rows"),
     )
-    return deliveries.join(counts, "file_name", "left").select(
+    return deliveries.join(counts, "file_name", "left").join(parsed, "file_name", "left").select(
         "file_name", "deliveries",
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ["lines", "blank_lines", "malformed_lines", "rows"]],
     )

@@ -8,11 +8,12 @@ One file is one patient's document, so each file is read whole and exploded
 into records in Spark.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxclaims.functions import parse_stored_date
+from rxclaims.sources.csv_lines import plain_path
 
 # Record fields as they are read from JSON (numbers leniently, as doubles).
 JSON_RECORD = T.StructType([
@@ -30,8 +31,15 @@ JSON_RECORD = T.StructType([
     T.StructField("route", T.StringType()),
 ])
 
-# A bare NaN token in value position (after ':' or '[' or ',', before ',' ']' or '}').
-BARE_NAN = r"([:\[,]\s*)NaN(?=\s*[,\]}])"
+
+def _known(c: Column) -> Column:
+    """The text, or null where the document holds the bare token NaN, which is read with quotes around it."""
+    return F.when(c != '"NaN"', c)
+
+
+def _number(c: Column) -> Column:
+    """The number, or null where the document holds the token NaN."""
+    return F.when(~F.isnan(c), c)
 
 
 def read_document_files(spark: SparkSession, root: str, file_glob: str) -> DataFrame:
@@ -48,30 +56,29 @@ def read_document_files(spark: SparkSession, root: str, file_glob: str) -> DataF
         .option("wholetext", "true")
         .text(root)
     )
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^file:(//)?", "")
-    return df.select(F.substring(path, len(root_path) + 2, 1 << 20).alias("path"), F.col("value").alias("body"))
+    path = plain_path(F.col("_metadata.file_path"))
+    return df.select(F.substr(path, F.lit(len(root_path) + 2)).alias("path"), F.col("value").alias("body"))
 
 
 def explode_dispense_records(docs: DataFrame) -> DataFrame:
     """(path, body) documents to one typed row per record: path, idx and the twelve fields."""
-    cleaned = F.regexp_replace("body", BARE_NAN, "$1null")
-    records = docs.select("path", F.posexplode(F.from_json(cleaned, T.ArrayType(JSON_RECORD))).alias("idx", "r"))
+    records = docs.select("path", F.posexplode(F.from_json("body", T.ArrayType(JSON_RECORD))).alias("idx", "r"))
     r = F.col("r")
     return records.select(
         "path",
         F.col("idx").cast("bigint").alias("idx"),
-        r["patientId"].alias("patientId"),
-        r["ndc9"].alias("ndc9"),
-        r["brandName"].alias("brandName"),
-        r["genericName"].alias("genericName"),
-        parse_stored_date(r["fillDate"]).alias("fillDate"),
-        r["quantity"].alias("quantity"),
-        r["daysSupply"].try_cast("bigint").alias("daysSupply"),
-        r["unitsPerDay"].alias("unitsPerDay"),
-        r["dosageStrength"].alias("dosageStrength"),
-        r["dosageUnit"].try_cast("bigint").alias("dosageUnit"),
-        r["doseForm"].alias("doseForm"),
-        r["route"].alias("route"),
+        _known(r["patientId"]).alias("patientId"),
+        _known(r["ndc9"]).alias("ndc9"),
+        _known(r["brandName"]).alias("brandName"),
+        _known(r["genericName"]).alias("genericName"),
+        parse_stored_date(_known(r["fillDate"])).alias("fillDate"),
+        _number(r["quantity"]).alias("quantity"),
+        _number(r["daysSupply"]).try_cast("bigint").alias("daysSupply"),
+        _number(r["unitsPerDay"]).alias("unitsPerDay"),
+        _known(r["dosageStrength"]).alias("dosageStrength"),
+        _number(r["dosageUnit"]).try_cast("bigint").alias("dosageUnit"),
+        _known(r["doseForm"]).alias("doseForm"),
+        _known(r["route"]).alias("route"),
     )
 
 

@@ -40,7 +40,7 @@ class CsvIngest:
             .option("maxFileAge", "36500d")
             .option("recursiveFileLookup", "true")
             .text(self.landing)
-            .select(F.col("_metadata.file_path").alias("file_path"))
+            .select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"))
         )
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:

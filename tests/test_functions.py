@@ -82,16 +82,9 @@ def test_fold_name(spark, name, folded):
     assert one_column(spark, [name], fold_name) == [folded]
 
 
-def test_small_scan_is_spread_and_large_scan_left_as_read(spark, tmp_dir):
-    from rxclaims.sources.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    spark.range(1000).coalesce(1).write.parquet(f"{tmp_dir}/one")
-    one = spark.read.parquet(f"{tmp_dir}/one")
-    assert one.rdd.getNumPartitions() == 1
-    spread = spread_small_scan(one)
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
-
-    many = spark.range(0, 1000, 1, cores * 2)
-    assert spread_small_scan(many) is many
+def test_reading_a_table_adds_no_shuffle(spark, tmp_dir):
+    from rxclaims.sources.tables import read_table
+
+    spark.range(1000).coalesce(1).write.parquet(f"{tmp_dir}/small.parquet")
+    plan = read_table(spark, tmp_dir, "small")._jdf.queryExecution().toString()
+    assert "Exchange" not in plan and "Repartition" not in plan

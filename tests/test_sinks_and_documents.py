@@ -118,3 +118,30 @@ def test_streamed_patient_json_equals_encoded_documents(spark, tmp_dir):
     assert written == encoded
     assert len(json.loads(written["p1/MedicationDispense.json"])) == 50
     assert not [n for n in os.listdir(os.path.join(tmp_dir, "p1")) if n.endswith(".tmp")]
+
+
+def test_letters_nan_inside_text_stay(spark, tmp_dir):
+    # Made-up record: the drug name holds the letters that a bare token would mean nothing by.
+    os.makedirs(os.path.join(tmp_dir, "a b%", "p1"))
+    with open(os.path.join(tmp_dir, "a b%", "p1", "MedicationDispense.json"), "w") as f:
+        f.write('[{"patientId": "p1", "brandName": "X, NaN, Y", "genericName": "NaN", "quantity": NaN, "route": NaN}]')
+    r = scan_patient_tree(spark, tmp_dir).collect()[0]
+    assert (r.path, r.brandName, r.genericName, r.quantity, r.route) == (
+        "a b%/p1/MedicationDispense.json", "X, NaN, Y", "NaN", None, None,
+    )
+
+
+def test_a_second_run_leaves_no_rows_of_the_first(spark, tmp_dir):
+    rows = spark.createDataFrame([(f"p{i % 7}", i) for i in range(200)], "patientId string, n int")
+    one = rows.where("n = 3")
+    for write in (parquet.write_by_patient, lambda df, path: parquet.write_bucketed(df, path, replace_all=True)):
+        path = f"{tmp_dir}/{write.__name__.strip('<>')}"
+        write(rows, path)
+        write(one, path)
+        assert [r.n for r in spark.read.parquet(path).collect()] == [3]
+
+
+def test_a_large_patient_is_written_by_several_tasks(spark, tmp_dir):
+    rows = spark.range(1000).selectExpr("'p1' as patientId", "id as n")
+    parquet.write_by_patient(rows, f"{tmp_dir}/hot", tasks=8, files_per_patient=4)
+    assert len([f for f in os.listdir(f"{tmp_dir}/hot/patientId=p1") if f.endswith(".parquet")]) > 1
