@@ -33,8 +33,8 @@ STEMS = (7, 6, 5, 4)
 PRIOR, LEAST_TEXTS, DRIFT = 1.0, 3, 2.0
 #: A passage is significant if at most so many like it are expected in a clean text by chance.
 SIGNIFICANT = 0.01
-#: Evidence beyond which a text is no likelier toxic.
-CERTAIN = 30.0
+#: Evidence of a text without any segment, and evidence beyond which a text is no likelier toxic.
+NOTHING, CERTAIN = -10.0, 30.0
 SCORES = "doc_id long, score double, predicted int, passages array<struct<first_word: int, last_word: int, weight: double>>"
 PASSAGES = pa.list_(pa.struct([("first_word", pa.int32()), ("last_word", pa.int32()), ("weight", pa.float64())]))
 
@@ -119,11 +119,11 @@ class ToxicityModel:
     def evidence(self, counts: np.ndarray, found: list[list[tuple[int, int, float]]]) -> np.ndarray:
         """Minus the logarithm of the count expected by chance, but for K, of each text's best segments."""
         rare = -np.log(np.maximum(counts, 1))
-        out = rare.copy()
+        out = np.full(len(rare), NOTHING)
         for t in [t for t, segments in enumerate(found) if segments]:
             sums = np.sort([weight for _, _, weight in found[t]])[::-1]
             out[t] = np.cumsum(self.scale * sums + rare[t] + np.log(np.arange(1, len(sums) + 1))).max()
-        return np.minimum(out, CERTAIN)
+        return np.clip(out, NOTHING, CERTAIN)
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.intercept + self.slope * evidence, -500, 500)))
