@@ -54,6 +54,21 @@ class LanguageModel:
     keys: np.ndarray
     probabilities: np.ndarray
 
+    def __post_init__(self) -> None:
+        """Most stretches of a word are no piece, which one bit of their hash's first 20 bits mostly tells."""
+        self.marks = np.zeros(1 << 20, bool)
+        self.marks[self.keys >> np.uint64(44)] = True
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The rows of the pieces with these hashes, -1 for none."""
+        found = np.full(keys.shape, -1, np.int32)
+        likely = self.marks[keys >> np.uint64(44)]
+        wanted = keys[likely]
+        at = np.searchsorted(self.keys, wanted)
+        at[at == len(self.keys)] = 0
+        found[likely] = np.where(self.keys[at] == wanted, at, -1)
+        return found
+
     @classmethod
     def of(cls, languages: list[str], pieces: list[str], probabilities: np.ndarray) -> LanguageModel:
         keys = np.zeros(len(pieces), np.uint64)
@@ -75,9 +90,7 @@ class LanguageModel:
         rows: list[np.ndarray] = []
         for size in range(1, min(LONGEST, length) + 1):
             keys = keys[:, : length - size + 1] * BASE + block[:, size - 1 :]
-            at = np.searchsorted(self.keys, keys)
-            at[at == len(self.keys)] = 0
-            rows.append(np.where(self.keys[at] == keys, at, -1))
+            rows.append(self.find(keys))
         for end in range(1, length + 1):
             for size in range(1, min(LONGEST, end) + 1):
                 row = rows[size - 1][:, end - size]
@@ -165,7 +178,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)  # pieces of the vocabulary times languages
 
     def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(shared.value.of_words, capacity=600_000)
+        values = WordValues(shared.value.of_words, capacity=400_000)
         for batch in slices(batches, "text"):
             names, score = classify(batch.column("text"), shared.value, values)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
@@ -178,7 +191,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)  # pieces of the vocabulary times languages
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(shared.value.of_words, capacity=600_000)
+        values = WordValues(shared.value.of_words, capacity=400_000)
         for batch in slices(batches, "text"):
             yield batch.filter(pa.array(classify(batch.column("text"), shared.value, values)[0] != UNKNOWN))
 

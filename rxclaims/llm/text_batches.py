@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 5 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -78,7 +78,7 @@ class WordValues:
     for each. The cache is emptied when it would hold more than capacity words.
     """
 
-    def __init__(self, compute: Callable[[list[str]], np.ndarray], capacity: int = 400_000) -> None:
+    def __init__(self, compute: Callable[[list[str]], np.ndarray], capacity: int = 300_000) -> None:
         self.compute = compute
         self.capacity = capacity
         self.rows: dict[str, int] = {}
