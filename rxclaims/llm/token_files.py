@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ from rxclaims.session import new_run_dir
 MARK = b"TOKENIDS"
 #: A task begins another file beyond so many ids.
 FILE_IDS = 1 << 26
+#: Stands for a missing doc_id, before all others.
+NO_ID = np.iinfo(np.int64).min
 FILES = "file string, first_id long, number long, n_documents long, n_ids long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
@@ -124,20 +127,44 @@ class TokenFile:
         return [None] * self.about["missing"] + (self.names.values() + self.about["first"]).tolist()
 
 
+def range_ends(documents: DataFrame, ranges: int) -> np.ndarray:
+    """Last doc_id of each range but the last one, so that all ranges hold about as many documents."""
+    shares = [i / ranges for i in range(1, ranges)]
+    if not shares:
+        return np.zeros(0, np.int64)
+    ends = documents.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * ranges))).first()[0]
+    return np.array(ends or [], np.int64)
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int, width: int = 2) -> DataFrame:
     """Encode doc_id and text of documents to files in folder, and list the files.
 
     Every text is encoded whole (null as the empty text) and gets end_id after
-    it. Documents are dealt by ranges of doc_id and sorted, each range to its
-    own files; repeated ids stand together, ordered by text. Other columns are
-    not read. An empty table gives no file. A task that runs again replaces
-    its own files by equal ones. width: bytes of an id, 2 or 4.
+    it. Texts are encoded where they are read; only their ids move, to the
+    task of their range of doc_id, which sorts them and writes the range's own
+    files. There are as many ranges as Spark has shuffle partitions. Repeated
+    doc_ids stand together, ordered by the bytes of their ids. Other columns
+    are not read. An empty table gives no file. A task that runs again
+    replaces its own files by equal ones. width: bytes of an id, 2 or 4.
     """
     storage, inner = open_storage(folder)
     storage.create_dir(inner, recursive=True)
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    last_ids = range_ends(rows, ranges)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
+        for batch in slices(batches, "text"):
+            ids, offsets = encoder.encode(batch.column("text"))
+            whole = np.insert(ids, offsets[1:], end_id).astype(f"<u{width}")
+            ends = ((offsets + np.arange(len(offsets))) * width).astype(np.int32)
+            names = batch.column("doc_id")
+            place = np.searchsorted(last_ids, names.fill_null(NO_ID).to_numpy()).astype(np.int32)
+            coded = pa.BinaryArray.from_buffers(pa.binary(), len(names), [None, pa.py_buffer(ends), pa.py_buffer(whole)])
+            yield pa.RecordBatch.from_arrays([pa.array(place), names, coded], ["place", "doc_id", "ids"])
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         writer, number, missing, done = None, 0, 0, []
 
@@ -148,16 +175,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             writer = None
 
         try:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "ids"):
                 if writer is None:
                     path, missing, number = f"{folder}/ids-{task:06d}-{number:04d}.bin", 0, number + 1
                     writer = TokenFileWriter(path, width)
-                ids, offsets = encoder.encode(batch.column("text"))
-                ends = offsets[1:] + np.arange(1, len(offsets))
-                whole = np.insert(ids, offsets[1:], end_id)
-                names = batch.column("doc_id")
+                names, coded = batch.column("doc_id"), batch.column("ids")
+                ends = np.cumsum(pc.binary_length(coded).to_numpy(), dtype=np.int64) // width
                 missing += names.null_count
-                writer.add(whole, ends, names.fill_null(np.iinfo(np.int64).min).to_numpy())
+                writer.add(np.frombuffer(b"".join(x.as_buffer() for x in coded), f"<u{width}"), ends, names.fill_null(NO_ID).to_numpy())
                 if writer.count >= FILE_IDS:
                     finish()
             if writer is not None:
@@ -168,8 +193,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
             raise
         yield pa.RecordBatch.from_pydict(dict(zip(("file", "first_id", "number", "n_documents", "n_ids"), map(list, zip(*done, strict=True)) if done else [[]] * 5, strict=True)), schema=FILE_SCHEMA)
 
-    rows = documents.select(F.col("doc_id").cast("long"), "text")
-    return stored(rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(write, FILES), "token-files")
+    encoded = rows.mapInArrow(encode, "place int, doc_id long, ids binary").repartitionById(ranges, F.col("place"))
+    return stored(encoded.select("doc_id", "ids").sortWithinPartitions("doc_id", "ids").mapInArrow(write, FILES), "token-files")
 
 
 FILE_SCHEMA = pa.schema([("file", pa.string()), ("first_id", pa.int64()), ("number", pa.int64()), ("n_documents", pa.int64()), ("n_ids", pa.int64())])
