@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.llm.samples import with_labels
-from rxclaims.llm.text_batches import Words, WordValues, slices, sum_by_text
+from rxclaims.llm.text_batches import Words, WordValues, slices, sum_by_text, word_values
 
 BEGIN = "▁"
 UNKNOWN = "und"
@@ -178,7 +178,7 @@ def predict(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)  # pieces of the vocabulary times languages
 
     def predictions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(shared.value.of_words, capacity=400_000)
+        values = word_values(shared.value, capacity=400_000)
         for batch in slices(batches, "text"):
             names, score = classify(batch.column("text"), shared.value, values)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(names, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
@@ -191,7 +191,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)  # pieces of the vocabulary times languages
 
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(shared.value.of_words, capacity=400_000)
+        values = word_values(shared.value, capacity=400_000)
         for batch in slices(batches, "text"):
             yield batch.filter(pa.array(classify(batch.column("text"), shared.value, values)[0] != UNKNOWN))
 

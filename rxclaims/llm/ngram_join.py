@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rxclaims.llm.components import connected_components
 from rxclaims.llm.tables import stored
-from rxclaims.llm.text_batches import Words, slices
+from rxclaims.llm.text_batches import Words, forget, slices
 from rxclaims.llm.tiles import Links, compare
 
 N, THRESHOLD, RECALL, MOST_HASHES = 5, 0.8, 0.9999, 96
@@ -144,6 +144,7 @@ def similar_documents(documents: DataFrame, threshold: float = THRESHOLD, recall
     bands, rows = band_plan(threshold, recall, MOST_HASHES)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget()
         for batch in slices(batches, "text"):
             texts = batch.column("text")
             digests = [hashlib.md5(t.as_buffer(), usedforsecurity=False).digest() if t.is_valid else b"" for t in texts]

@@ -7,13 +7,32 @@ each distinct word of a slice and remembered across slices.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 5 << 20
+_REMEMBERED: dict[Hashable, Any] = {}
+
+
+def remembered(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What this worker process keeps under a key from one task to the next, made where it is missing.
+
+    Only the last key's value is kept: operators that follow each other in one
+    process don't add up their memory.
+    """
+    if key not in _REMEMBERED:
+        _REMEMBERED.clear()
+        _REMEMBERED[key] = make()
+    return _REMEMBERED[key]
+
+
+def forget() -> None:
+    """Free what earlier tasks of this worker process have kept."""
+    _REMEMBERED.clear()
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -71,6 +90,11 @@ def sum_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return total[offsets[1:]] - total[offsets[:-1]]
 
 
+def word_values(model: Any, capacity: int = 300_000) -> WordValues:
+    """The values of words by a model's of_words, kept between the tasks of this worker process."""
+    return remembered((id(model), capacity), lambda: WordValues(model.of_words, capacity))  # it holds the model, so no other one gets its id
+
+
 class WordValues:
     """Rows of numbers for words, worked out once per word while the cache holds it.
 

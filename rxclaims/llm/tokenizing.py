@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from rxclaims.llm.text_batches import filled
+from rxclaims.llm.text_batches import filled, remembered
 
 #: Characters that the split pattern takes as white space.
 WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -127,7 +126,6 @@ class TextEncoder:
         return parts.flatten().to_numpy(), stops[ends]
 
 
-@lru_cache(maxsize=1)
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of this worker process, with what it remembers from earlier tasks."""
-    return TextEncoder(path)
+    return remembered(("encoder", path), lambda: TextEncoder(path))

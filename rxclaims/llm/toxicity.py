@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.llm.samples import with_labels
-from rxclaims.llm.text_batches import Words, WordValues, slices
+from rxclaims.llm.text_batches import Words, WordValues, slices, word_values
 
 LETTERS = regex.compile(r"\p{L}+")
 #: Lengths of the beginnings that stand in for rare words, tried in this order.
@@ -209,7 +209,7 @@ def keep_clean(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)  # at most max_terms terms
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = WordValues(shared.value.of_words)
+        values = word_values(shared.value)
         for batch in slices(batches, "text"):
             found = shared.value.passages(batch.column("text"), values)
             yield batch.filter(pa.array(shared.value.probability(shared.value.evidence(*found)) < 0.5))
@@ -228,7 +228,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        values = WordValues(model.of_words)
+        values = word_values(model)
         for batch in slices(batches, "text"):
             counts, found = model.passages(batch.column("text"), values)
             chance = np.log(SIGNIFICANT / (model.expected * np.maximum(counts, 1))) / -model.scale

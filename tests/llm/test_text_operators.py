@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from rxclaims.llm import language_id, packing, quality_rules, token_files, toxicity, tree_bpe
+from rxclaims.llm import language_id, packing, quality_rules, text_batches, token_files, toxicity, tree_bpe
 from rxclaims.llm.elias_fano import Monotone
 from rxclaims.llm.tokenizing import TextEncoder
 
@@ -71,6 +71,24 @@ def test_token_files_hold_every_document(spark, tmp_dir, tokenizer):
     assert first.ids(0).tolist() == [2] and first.document_ids()[0] == 0
 
 
+def test_token_files_take_missing_and_repeated_ids_and_empty_tables(spark, tmp_dir, tokenizer):
+    rows = [(None, "b"), (7, "z z"), (7, "a"), (None, None), (-3, "x"), (7, "a")]
+    files = token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), tmp_dir, in_folder("byte_bpe_50k.json"), end_id=2)
+    found = sorted(token_files.read_token_files(files).collect(), key=lambda row: row.start)
+    assert [row.doc_id for row in found] == [None, None, -3, 7, 7, 7]
+    assert sorted(row.n_tokens for row in found) == sorted(len(tokenizer.encode(text or "").ids) + 1 for _, text in rows)
+    nothing = token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), tmp_dir, in_folder("byte_bpe_50k.json"), end_id=2)
+    assert token_files.read_token_files(nothing).count() == 0
+
+
+def test_a_process_keeps_one_store_of_words():
+    first, second = toxicity.ToxicityModel({"a": 1.0}), toxicity.ToxicityModel({"a": 5.0})
+    kept = text_batches.word_values(first)
+    assert text_batches.word_values(first) is kept
+    assert text_batches.word_values(second).of(pa.array(["a"])) != kept.of(pa.array(["a"]))
+    assert text_batches.word_values(first) is not kept
+
+
 @pytest.mark.parametrize("leaf,window", [(1, 1), (3, 2), (64, 32)])
 def test_halves_join_to_the_ids_of_the_whole(leaf, window):
     tree = tree_bpe.TreeEncoder(in_folder("byte_bpe_50k.tiktoken"), leaf=leaf, window=window)
