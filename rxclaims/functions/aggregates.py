@@ -21,6 +21,11 @@ def last_including_null(value, order) -> Column:
     return F.max_by(col_of(value), col_of(order))
 
 
+def latest_including_null(value, *order) -> Column:
+    """Value of the greatest row by (order..., value), even if it is null there; nulls are lowest."""
+    return F.max(F.struct(*[col_of(o) for o in order], col_of(value).alias("v")))["v"]
+
+
 def latest_non_null(value, *order) -> Column:
     """Value of the greatest row by (order..., value) among rows where it is not null.
 

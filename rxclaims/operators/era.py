@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rxclaims.functions import latest_non_null
+from rxclaims.functions.aggregates import latest_including_null
 from rxclaims.schemas import ERA_COLUMNS, ERA_LATEST
 
 ORDER = ["fillDate", "ndc9"]
@@ -55,13 +56,22 @@ def total_days_supply(dispenses: DataFrame, key: str = "patientId") -> DataFrame
     )
 
 
-def medication_era(dispenses: DataFrame, key: str = "patientId") -> DataFrame:
-    """Dispenses (typed dispense schema) to eras, one aggregate pass."""
+def medication_era(
+    dispenses: DataFrame, key: str = "patientId", keep_nulls=(), drop_null_keys: bool = True
+) -> DataFrame:
+    """Dispenses (typed dispense schema) to eras, one aggregate pass.
+
+    Columns in `keep_nulls` are taken from the latest fill even if they are
+    null there. Without `drop_null_keys`, fills that lack a generic name or a
+    date count too: a patient's missing names form one era, and a missing
+    date is earlier than any other.
+    """
+    latest = {c: latest_including_null if c in keep_nulls else latest_non_null for c in ERA_LATEST}
     grouped = (
-        era_input(dispenses, key)
+        (era_input(dispenses, key) if drop_null_keys else dispenses)
         .groupBy(key, "genericName")
         .agg(
-            *[latest_non_null(c, *ORDER).alias(c) for c in ERA_LATEST],
+            *[value(c, *ORDER).alias(c) for c, value in latest.items()],
             F.min("fillDate").alias("firstFillDate"),
             F.max("fillDate").alias("lastFillDate"),
             F.coalesce(F.sum("daysSupply"), F.lit(0)).cast("bigint").alias("cumDaysSupply"),

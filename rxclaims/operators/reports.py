@@ -69,6 +69,24 @@ def monthly_dispense_volume(dispenses: DataFrame, key: str = "patientId") -> Dat
     )
 
 
+def claim_runoff(claims: DataFrame) -> DataFrame:
+    """How each fill month's lines and days supplied build up over the months of receipt.
+
+    The windows run over one row per pair of months.
+    """
+    months = claims.groupBy(month_start("fillDate").alias("fill_month"), month_start("received_at").alias("received_month")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("daysSupply").cast("bigint").alias("days_supply")
+    )
+    month = Window.partitionBy("fill_month")
+    to_date = month.orderBy("received_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("days_supply").over(month)
+    days = F.sum("days_supply").over(to_date)
+    return months.select(
+        "*", F.sum("lines").over(to_date).alias("lines_to_date"), days.alias("days_to_date"),
+        F.when(total != 0, days / total).alias("completeness"),
+    )
+
+
 def patient_medication_profile(dispenses: DataFrame, key: str = "patientId") -> DataFrame:
     return dispenses.groupBy(key).agg(
         F.count(F.lit(1)).alias("dispenses"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxclaims import schemas as S
 from rxclaims.functions import DEFAULT_SALT, clean_text
-from rxclaims.operators import approx, claims, episodes, era, reports
+from rxclaims.operators import approx, claims, episodes, era, reports, supply
 from rxclaims.operators.dispense import dispenses_by_member, pseudonymise
 from rxclaims.sources.tables import read_claims
 
@@ -66,6 +66,18 @@ def overlap_adjusted_supply(spark: SparkSession, data_dir: str, salt: str = DEFA
     return pseudonymise(episodes.overlap_adjusted_supply(_dispenses(spark, data_dir), MEMBER_ERA_KEY), salt)
 
 
+def adherence_by_year(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    return pseudonymise(supply.adherence_by_year(_dispenses(spark, data_dir), "memberNumber"), salt)
+
+
+def concurrent_medications(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    return pseudonymise(supply.concurrent_medications(_dispenses(spark, data_dir), "memberNumber"), salt)
+
+
+def claim_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.claim_runoff(_accepted(spark, data_dir))
+
+
 def eras_from_claims(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     """Eras computed in one plan from the claim table (no intermediate writes)."""
     return pseudonymise(era.medication_era(_dispenses(spark, data_dir), key="memberNumber"), salt)

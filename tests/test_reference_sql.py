@@ -6,6 +6,7 @@ import os
 import duckdb
 import pytest
 
+from rxclaims.operators import era
 from rxclaims.plans import claim_lines, claims_job, dispensing, stored_dispenses
 from rxclaims.plans.reference_sql import over_claims, over_stored_dispenses
 from tests.helpers import assert_same_rows
@@ -45,6 +46,16 @@ CASES = {
     "ties": (dispensing.era_last_date_ties, over_claims, "last_date_ties"),
     "gaps": (dispensing.era_gap_report, over_claims, "era_gaps"),
     "episodes": (dispensing.treatment_episodes, over_claims, "gap_split_episodes"),
+    "adherence": (dispensing.adherence_by_year, over_claims, "covered_days_by_year"),
+    "concurrent": (dispensing.concurrent_medications, over_claims, "most_drugs_at_once"),
+    "runoff": (dispensing.claim_runoff, over_claims, "totals_by_receipt_month"),
+    "eras_with_nulls": (
+        lambda spark, data_dir: era.medication_era(
+            stored_dispenses.typed_dispenses(spark, data_dir), keep_nulls=["route"], drop_null_keys=False
+        ),
+        over_stored_dispenses,
+        "eras_keeping_nulls",
+    ),
     "supply": (dispensing.overlap_adjusted_supply, over_claims, "carried_forward_supply"),
     "mapping": (stored_dispenses.apply_mapping_job, over_stored_dispenses, "typed_stored_dispenses"),
     "stored_eras": (stored_dispenses.medication_era_job, over_stored_dispenses, "eras_from_stored_dispenses"),
