@@ -27,6 +27,8 @@ NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
 LONGEST, WORD = 12, 32
 #: Probability of a character that the vocabulary lacks.
 STRANGE = 1e-7
+#: After so many characters the forward pass sets its values back to about 1, far before they reach 0.
+RESCALE = 8
 BASE = np.uint64(0x9E3779B97F4A7C15)
 PREDICTIONS = "doc_id long, lang_pred string, score double"
 
@@ -86,6 +88,7 @@ class LanguageModel:
         n, width = len(words), len(self.languages)
         reached = np.zeros((length + 1, n, width))
         reached[0] = 1
+        taken = np.zeros((n, width))
         keys = np.zeros((n, length), np.uint64)
         rows: list[np.ndarray] = []
         for size in range(1, min(LONGEST, length) + 1):
@@ -99,7 +102,11 @@ class LanguageModel:
                 if size == 1 and len(known) < n:
                     strange = np.flatnonzero(row < 0)
                     reached[end][strange] += reached[end - 1][strange] * STRANGE
-        return np.log(reached[length])
+            if end % RESCALE == 0:
+                by = reached[end].copy()
+                reached[max(0, end - LONGEST + 1) : end + 1] /= by
+                taken += np.log(by)
+        return np.log(reached[length]) + taken
 
     def of_words(self, words: list[str]) -> np.ndarray:
         """For each word its evidence for each language, and 1 if it has letters."""

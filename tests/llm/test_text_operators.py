@@ -198,3 +198,14 @@ def test_forward_pass_sums_all_segmentations():
     pieces, p = ["▁a", "▁", "a", "b", "ab"], np.array([[0.1], [0.2], [0.3], [0.25], [0.15]])
     model = language_id.LanguageModel.of(["x"], pieces, p)
     assert model.forward(["▁ab"], 3)[0, 0] == pytest.approx(np.log(0.1 * 0.25 + 0.2 * 0.3 * 0.25 + 0.2 * 0.15))
+
+
+def test_long_runs_of_a_script_no_language_has_leave_other_texts_alone():
+    scripts = "กขคงจฉชซ日本語東京大学"
+    pieces = ["▁", *scripts, *"abcdefgh"]
+    p = np.array([[1e-2, 1e-2], *[[1e-11, 2e-11]] * len(scripts), *[[0.1, 0.001]] * 4, *[[0.001, 0.1]] * 4])
+    model = language_id.LanguageModel.of(["x", "y"], pieces, p)
+    run = (scripts * 40)[:500]
+    assert model.forward([run[:32]], 32)[0] == pytest.approx(32 * np.log([1e-11, 2e-11]))
+    names, score = language_id.classify(pa.array([run, "abc dab", "efg heg", run, "abc"]), model, text_batches.WordValues(model.of_words))
+    assert names.tolist() == ["y", "x", "y", "y", "x"] and np.isfinite(score).all()
