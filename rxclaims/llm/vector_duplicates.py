@@ -8,6 +8,8 @@ decided by their whole cosine in double precision.
 
 Vectors of a cosine t differ by at most sqrt(2 - 2 t) in each component, so
 only vectors of the same or adjacent slabs along the first one ever meet.
+Vectors of different lengths are never compared: each length has its own axes
+and slabs.
 """
 
 from __future__ import annotations
@@ -28,6 +30,10 @@ from rxclaims.llm.tiles import Links, compare
 TILE_ROWS, BLOCK_ROWS = 8192, 1024
 #: Single precision decides only that a pair is out of reach, with this margin.
 MARGIN = 1e-4
+#: So many lengths, the most frequent ones, get principal axes; vectors of others are compared along the axes they come with.
+TURNED_LENGTHS = 8
+#: More than the slabs of one length.
+SLABS = 1 << 31
 
 
 def unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,21 +52,28 @@ def unit_vectors(column: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.nda
     return usable, values / np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
 
 
-def principal_axes(vectors: DataFrame, width: int) -> np.ndarray:
-    """The axes of all unit vectors, the ones of most variance first, as columns."""
+def principal_axes(vectors: DataFrame, widths: list[int]) -> dict[int, np.ndarray]:
+    """For each of these lengths the axes of its unit vectors, the ones of most variance first, as columns."""
 
     def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
+        total = {width: np.zeros((width, width)) for width in widths}
         for batch in batches:
-            _, units = unit_vectors(batch.column("vector"), width)
-            total += units.T @ units
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(width)), pa.array(total.tolist(), pa.list_(pa.float64()))], ["line", "products"])
-
-    lines = vectors.select("vector").mapInArrow(products, "line long, products array<double>").select("line", F.posexplode("products").alias("place", "product"))
-    table = lines.groupBy("line", "place").agg(F.sum("product").alias("product")).toPandas()  # width times width rows
-    matrix = np.zeros((width, width))
-    matrix[table["line"], table["place"]] = table["product"]
-    return np.linalg.eigh((matrix + matrix.T) / 2)[1][:, ::-1]
+            for width in widths:
+                _, units = unit_vectors(batch.column("vector"), width)
+                total[width] += units.T @ units
+        for width, matrix in total.items():
+            columns = [pa.array(np.full(width, width)), pa.array(np.arange(width)), pa.array(matrix.tolist(), pa.list_(pa.float64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["width", "line", "products"])
+
+    lines = vectors.select("vector").mapInArrow(products, "width long, line long, products array<double>")
+    cells = lines.select("width", "line", F.posexplode("products").alias("place", "product"))
+    table = cells.groupBy("width", "line", "place").agg(F.sum("product").alias("product")).toPandas()  # width times width rows for each
+    axes = {}
+    for width in widths:
+        own, matrix = table[table["width"] == width], np.zeros((width, width))
+        matrix[own["line"], own["place"]] = own["product"]
+        axes[width] = np.linalg.eigh((matrix + matrix.T) / 2)[1][:, ::-1]
+    return axes
 
 
 def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -68,39 +81,42 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     One row for each row: n_links (vectors linked directly), component_id
     (smallest vec_id that links lead to, itself included) and kept (vec_id is
-    that one). Vectors that can't be compared link with nothing; those with
-    another number of components than the longest ones are among them. Rows
-    should have distinct ids; rows that share one count as one node, and a row
-    without an id links with nothing.
+    that one). Only vectors with the same number of components are compared.
+    One that is null or empty, has a null or non-finite component or only
+    zeros links with nothing. Rows should have distinct ids; rows that share
+    one count as one node, and a row without an id links with nothing.
     """
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "vector")
-    width = vectors.agg(F.max(F.size("vector"))).first()[0] or 0
-    if width < 1:
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    axes = principal_axes(vectors, width)
+    lengths = vectors.groupBy(F.size("vector").alias("width")).count()
+    # the products of fewer vectors than components would take more room than the vectors
+    frequent = lengths.where("width > 0 and count > width").orderBy(F.desc("count"), "width").limit(TURNED_LENGTHS).collect()
+    axes = principal_axes(vectors, [row.width for row in frequent]) if frequent else {}
     reach = math.sqrt(max(0.0, 2 - 2 * threshold)) + 1e-9
     slab = 2 * reach
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector in its own slab, and as a guest in the next one if that is in reach."""
         for batch in batches:
-            usable, units = unit_vectors(batch.column("vector"), width)
-            ids = batch.column("vec_id").filter(pa.array(usable))
-            along = units @ axes[:, 0] / slab + 0.5
-            home = np.floor(along).astype(np.int64)
-            near = np.flatnonzero(home + 1 - along <= reach / slab + 1e-9)
-            rows = np.concatenate([np.arange(len(units)), near])
-            group = np.concatenate([home, home[near] + 1])
-            guest = np.arange(len(rows)) >= len(units)
-            flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * width), len(rows), [None, pa.py_buffer(np.ascontiguousarray(units[rows]))])
-            yield pa.RecordBatch.from_arrays([pa.array(group), ids.take(pa.array(rows)), pa.array(guest), flat.cast(pa.binary())], ["group", "node", "guest", "unit"])
-
-    steps = sorted({max(1, width // 2), max(1, 3 * width // 4), width})
+            for width in pc.unique(pc.list_value_length(batch.column("vector"))).to_pylist():
+                if not width:
+                    continue
+                usable, units = unit_vectors(batch.column("vector"), width)
+                ids = batch.column("vec_id").filter(pa.array(usable))
+                along = units @ (axes[width][:, 0] if width in axes else np.eye(1, width)[0]) / slab + 0.5
+                home = np.floor(along).astype(np.int64)
+                near = np.flatnonzero(home + 1 - along <= reach / slab + 1e-9)
+                rows = np.concatenate([np.arange(len(units)), near])
+                group = np.concatenate([home, home[near] + 1]) + width * SLABS
+                guest = np.arange(len(rows)) >= len(units)
+                flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * width), len(rows), [None, pa.py_buffer(np.ascontiguousarray(units[rows]))])
+                yield pa.RecordBatch.from_arrays([pa.array(group), ids.take(pa.array(rows)), pa.array(guest), flat.cast(pa.binary())], ["group", "node", "guest", "unit"])
 
     def link(table: pa.Table, first: np.ndarray, second: np.ndarray, links: Links) -> None:
-        units = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(-1, width)
+        units = np.frombuffer(b"".join(table.column("unit").to_pylist()), np.float64).reshape(len(table), -1)
+        width = units.shape[1]
+        steps = sorted({max(1, width // 2), max(1, 3 * width // 4), width})
         guest, nodes = table.column("guest").to_numpy(), table.column("node").to_numpy()
-        lead = (units @ axes).astype(np.float32)
+        lead = (units @ axes[width] if width in axes else units).astype(np.float32)
         rest = {step: np.sqrt(np.square(lead[:, step:]).sum(axis=1)) for step in steps}
         for start in range(0, len(first), BLOCK_ROWS):
             rows = first[start : start + BLOCK_ROWS]

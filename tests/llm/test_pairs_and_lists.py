@@ -35,9 +35,9 @@ def check_vectors(spark, vectors):
     rows = [(i, v, 1) for i, v in enumerate(vectors)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<float>, n_links int")
     found = {r.vec_id: r for r in vector_duplicates.near_duplicates(table).collect()}
-    good = [i for i, v in enumerate(vectors) if v is not None and len(v) == 8 and None not in v and np.isfinite(v).all() and any(v)]
+    good = [i for i, v in enumerate(vectors) if v and None not in v and np.isfinite(v).all() and any(v)]
     units = {i: np.float32(vectors[i]).astype(float) / np.linalg.norm(np.float32(vectors[i]).astype(float)) for i in good}
-    pairs = [(a, b) for a in good for b in good if a < b and units[a] @ units[b] >= 0.95]
+    pairs = [(a, b) for a in good for b in good if a < b and len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.95]
     expected = groups_of(range(len(vectors)), pairs)
     for i in range(len(vectors)):
         assert found[i].component_id == expected[i] and found[i].kept == (expected[i] == i)
@@ -55,6 +55,13 @@ def test_vectors_match_brute_force_in_any_tiling(spark, monkeypatch):
     check_vectors(spark, near + odd)
 
 
+def test_vectors_of_another_length_affect_only_themselves(spark):
+    rng = np.random.default_rng(8)
+    near = [(c + rng.normal(size=8) * 0.1).tolist() for c in rng.normal(size=(5, 8)) for _ in range(4)]
+    check_vectors(spark, [*near, [1.0] * 9])
+    check_vectors(spark, [*near, [1.0] * 9, [1.0] * 3, [2.0] * 3, [2.0] * 9, [-1.0] * 9, [5.0], [4.0], [-4.0]])
+
+
 def test_similar_texts_match_brute_force_in_any_tiling(spark, monkeypatch):
     r = random.Random(6)
     words = [f"w{i}" for i in range(300)]
