@@ -7,6 +7,7 @@ a table before the next one starts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxclaims.llm import language_id, ngram_join, packing, toxicity
 from rxclaims.llm.queries import tokenizer_file
@@ -24,9 +25,18 @@ def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one of the smallest id, of each group of near duplicates."""
-    dropped = ngram_join.similar_documents(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row, one of the smallest doc_id, of each group of near duplicates.
+
+    Rows are told apart by a number of their own, as a doc_id may be missing or
+    repeated. The numbers are written once, so every later read has the same.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "numbered-documents")
+    similar = ngram_join.similar_documents(rows.select(F.col("row").alias("doc_id"), "document.text")).where("n_links > 0")
+    linked = stored(similar.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row"), "linked-rows")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
+    stays = linked.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    dropped = linked.select("row").join(stays, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
