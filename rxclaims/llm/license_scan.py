@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N, CONTAINED, BANDS = 5, 0.8, 32
-#: Window sizes in n-grams; a notice is looked for in the smallest that holds it twice.
-WINDOWS = (8, 32, 128, 512)
 
 #: Common licence notices, by SPDX identifier.
 NOTICES = (
@@ -64,7 +62,7 @@ def bands(hashes: Column) -> Column:
 def prepared(notices: DataFrame) -> DataFrame:
     """Notices of five words or more with their n-grams, those that stand for them in a band, and their window."""
     grams = notices.withColumn("grams", F.array_distinct(ngrams(F.col("notice")))).where(F.size("grams") > 0)
-    window = F.coalesce(*(F.when(2 * F.size("grams") <= w, F.lit(w)) for w in WINDOWS), 2 * F.size("grams"))
+    window = 2 * F.size(ngrams(F.col("notice")))
     return grams.withColumns({"window": window, "keys": bands(F.col("grams")), "signs": F.array(*(least(F.col("grams"), b) for b in range(BANDS)))})
 
 
@@ -83,18 +81,23 @@ def find_notices(documents: DataFrame, notices: DataFrame) -> DataFrame:
     known = prepared(notices).collect()
     rows = [(t.license, t.window, key, t.grams) for t in known for key in set(t["keys"])]
     templates = spark.createDataFrame(rows, "license string, window int, key long, notice_grams array<long>")
-    hashed = documents.select("doc_id", ngrams(F.col("text")).alias("grams"))
-    found = None
-    for window in sorted({t.window for t in known}):
-        # A window shares a band with a notice only if it holds the n-gram that stands for the notice there.
-        signs = F.lit(sorted({s for t in known if t.window == window for s in t.signs})).cast("array<long>")
-        starts = F.explode(F.sequence(F.lit(0), F.size("grams") - 1, F.lit(window // 2)))
-        windows = hashed.where(F.arrays_overlap("grams", signs)).select("doc_id", "grams", starts.alias("first_word"))
-        held = windows.select("doc_id", "first_word", F.slice("grams", F.col("first_word") + 1, window).alias("held")).where(F.arrays_overlap("held", signs))
-        keyed = held.select("doc_id", "first_word", "held", F.lit(window).alias("window"), F.explode(bands(F.col("held"))).alias("key"))
-        found = keyed if found is None else found.union(keyed)
-    if found is None:
+    if not known:
         return documents.select("doc_id", F.lit("").alias("license"), F.lit(0).alias("first_word"), F.lit(0.0).alias("contained")).where("false")
+    # A window shares a band with a notice only if it holds the n-gram that stands for the notice there.
+    signs = {window: sorted({s for t in known if t.window == window for s in t.signs}) for window in sorted({t.window for t in known})}
+    sizes = F.array(*(F.struct(F.lit(w).alias("window"), F.lit(s).cast("array<long>").alias("signs")) for w, s in signs.items()))
+    any_sign = F.lit(sorted({s for each in signs.values() for s in each})).cast("array<long>")
+
+    def holding(size: Column) -> Column:
+        """The windows of one size that hold a sign of a notice of that size."""
+        starts = F.sequence(F.lit(0), F.size("grams") - 1, (size["window"] / 2).cast("int"))
+        windows = F.transform(starts, lambda at: F.struct(size["window"].alias("window"), at.alias("first_word"), F.slice("grams", at + 1, size["window"]).alias("held")))
+        return F.filter(windows, lambda w: F.arrays_overlap(w["held"], size["signs"]))
+
+    hashed = documents.select("doc_id", ngrams(F.col("text")).alias("grams")).where(F.arrays_overlap("grams", any_sign))
+    present = F.filter(sizes, lambda size: F.arrays_overlap("grams", size["signs"]))
+    held = hashed.select("doc_id", F.explode(F.flatten(F.transform(present, holding))).alias("at")).select("doc_id", "at.*")
+    found = held.select("doc_id", "first_word", "held", "window", F.explode(bands(F.col("held"))).alias("key"))
     shared = F.array_intersect("held", "notice_grams")
     matches = found.join(templates, ["window", "key"]).withColumn("shared", shared).withColumn("contained", F.size("shared") / F.size("notice_grams"))
     in_window = F.collect_set(F.struct("license", "contained", "shared")).alias("found")  # at most all notices

@@ -1,6 +1,7 @@
 """Joins, duplicates, notices and dated lists on small invented rows."""
 
 import datetime as dt
+import math
 import random
 
 import numpy as np
@@ -110,6 +111,13 @@ def test_notices_are_found_where_they_stand(spark):
     assert license_scan.find_notices(docs, license_scan.common_notices(spark).where("false")).count() == 0
 
 
+def test_notices_share_a_band_with_their_windows(spark):
+    for notice in license_scan.prepared(license_scan.common_notices(spark)).collect():
+        size = len(notice.grams)
+        least = math.ceil(license_scan.CONTAINED * size)
+        assert (1 - least / (notice.window + size - least)) ** license_scan.BANDS < 1e-6
+
+
 def day(n):
     return dt.datetime(2024, 1, n)
 
