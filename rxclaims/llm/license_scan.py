@@ -26,6 +26,14 @@ NOTICES = (
     ("GPL-3.0-only", "licensed under the GNU General Public License, version 3"),
     ("GPL-2.0-only", "licensed under the GNU General Public License, version 2"),
     ("LGPL-3.0-only", "licensed under the GNU Lesser General Public License, version 3"),
+    *((name, f"{kind} General Public License as published by the Free Software Foundation, either version {version} of the License{end}") for name, kind, version, end in (
+        ("GPL-2.0-or-later", "GNU", "2", ", or"),
+        ("GPL-3.0-or-later", "GNU", "3", ", or"),
+        ("LGPL-2.1-or-later", "Lesser", "2.1", ""),
+        ("LGPL-3.0-or-later", "Lesser", "3", ", or"),
+        ("AGPL-3.0-or-later", "Affero", "3", ", or"),
+    )),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),

@@ -118,6 +118,16 @@ def test_notices_share_a_band_with_their_windows(spark):
         assert (1 - least / (notice.window + size - least)) ** license_scan.BANDS < 1e-6
 
 
+def test_file_headers_name_their_licence(spark):
+    header = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    headers = {"GPL-2.0-or-later": ("", "2"), "GPL-3.0-or-later": ("", "3"), "LGPL-2.1-or-later": ("Lesser ", "2.1"), "LGPL-3.0-or-later": ("Lesser ", "3"), "AGPL-3.0-or-later": ("Affero ", "3")}
+    texts = {name: header.format(*parts) for name, parts in headers.items()}
+    texts["ISC"] = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that"
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts.values())], "doc_id long, text string")
+    found = license_scan.find_notices(docs, license_scan.common_notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
+
+
 def day(n):
     return dt.datetime(2024, 1, n)
 
