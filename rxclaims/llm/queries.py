@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxclaims.llm import language_id, license_scan, ngram_join, packing, quality_rules, token_files, toxicity, tree_bpe, vector_duplicates
+from rxclaims.llm import language_id, license_scan, ngram_join, packing, quality_rules, token_counts, token_files, toxicity, tree_bpe, vector_duplicates
 from rxclaims.llm.tables import read
 
 
@@ -54,6 +54,11 @@ def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return tree_bpe.round_trips(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
+def text_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of all documents, and mark those that exceed 512."""
+    return token_counts.token_counts(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack(read(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), end_id=1)
