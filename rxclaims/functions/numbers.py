@@ -25,11 +25,6 @@ def parse_integer(c) -> Column:
 
 
 def units_per_day(quantity, days) -> Column:
-    """Quantity per day of supply; 0.0 for zero days, null if either input is null."""
-    q = col_of(quantity).cast("double")
+    """Quantity per day of supply: 0.0 for zero days whatever the quantity, else null if either input is null."""
     d = col_of(days)
-    return (
-        F.when(q.isNull() | d.isNull(), F.lit(None).cast("double"))
-        .when(d == 0, F.lit(0.0))
-        .otherwise(q / d.cast("double"))
-    )
+    return F.when(d == 0, F.lit(0.0)).otherwise(col_of(quantity).cast("double") / d.cast("double"))

@@ -65,6 +65,20 @@ CLAIM_FIELD_ORDER = [
 ]
 
 
+def place_header(lines: DataFrame) -> DataFrame:
+    """Distinct delivered lines (file_name, line_no, line), of which only the header has line_no 1.
+
+    Deliveries of a file may differ. Of several texts with the lowest number,
+    the header is the one delivered first, then the smallest; the others are
+    ordinary lines.
+    """
+    pairs = lines.groupBy("file_name", "line_no", "line").agg(F.min("delivered_at").alias("delivered_at"))
+    first = pairs.groupBy("file_name").agg(F.min(F.struct("line_no", "delivered_at", "line")).alias("first"))
+    is_header = (F.col("line_no") == F.col("first.line_no")) & (F.col("line") == F.col("first.line"))
+    line_no = F.when(is_header, F.lit(1)).otherwise(F.greatest("line_no", F.lit(2))).cast("long")
+    return pairs.join(first, "file_name").select("file_name", line_no.alias("line_no"), "line")
+
+
 def bind_by_header(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, line) rows to claim rows bound by each file's header.
 
@@ -82,7 +96,6 @@ def bind_by_header(lines: DataFrame) -> DataFrame:
         bindable = bindable & (F.array_position(names, h) > 0)
     headers = (
         lines.where(F.col("line_no") == 1)
-        .groupBy("file_name").agg(F.min("line").alias("line"))  # one of them if deliveries differ, always the same
         .select("file_name", split_line("line").alias("_names"))
         .select(
             "file_name",
@@ -181,7 +194,7 @@ def csv_file_audit(lines: DataFrame) -> DataFrame:
     deliveries = lines.groupBy("file_name").agg(
         F.count(F.when(F.col("line_no") == 1, 1)).alias("deliveries")
     )
-    distinct = lines.select("file_name", "line_no", "line").distinct()
+    distinct = place_header(lines)
     counts = distinct.where(F.col("line_no") > 1).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("line") == "", 1)).alias("blank_lines")
     )

@@ -66,7 +66,7 @@ def test_units_per_day(spark):
         [(90.0, 60), (0.0, 0), (-2.5, -25), (None, 0), (5.0, None), (3.0, 0)], "q double, d bigint"
     )
     got = [r[0] for r in df.select(units_per_day("q", "d")).collect()]
-    assert got == [1.5, 0.0, 0.1, None, None, 0.0]
+    assert got == [1.5, 0.0, 0.1, 0.0, None, 0.0]
 
 
 def test_code_text_and_kinds(spark):
