@@ -57,6 +57,20 @@ def same_day_descriptors(claims: DataFrame, keep_nulls=()) -> DataFrame:
     )
 
 
+def lines_with_defaults(claims: DataFrame, defaults: dict | None = None, drop_keys: bool = True, *extra: str) -> DataFrame:
+    """Accepted lines as they are grouped into dispenses: keys present, missing values filled. Keeps `extra` columns."""
+    defaults = DEFAULTS if defaults is None else defaults
+    lines = drop_null_keys(claims, drop_keys)
+    return lines.select(
+        "claim_seq", "memberNumber", "productId", "fillDate", *extra,
+        *[
+            (F.coalesce(F.col(c), F.lit(defaults[c]).cast(claims.schema[c].dataType)).alias(c)
+             if c in defaults else F.col(c))
+            for c in ["quantity", "daysSupply"] + DESCRIPTORS
+        ],
+    )
+
+
 def dispenses_by_member(
     claims: DataFrame,
     defaults: dict | None = None,
@@ -67,16 +81,7 @@ def dispenses_by_member(
 
     `claims` are accepted, parsed lines. One shuffle on the same-day key.
     """
-    defaults = DEFAULTS if defaults is None else defaults
-    lines = drop_null_keys(claims, drop_keys)
-    lines = lines.select(
-        "claim_seq", "memberNumber", "productId", "fillDate",
-        *[
-            (F.coalesce(F.col(c), F.lit(defaults[c]).cast(claims.schema[c].dataType)).alias(c)
-             if c in defaults else F.col(c))
-            for c in ["quantity", "daysSupply"] + DESCRIPTORS
-        ],
-    )
+    lines = lines_with_defaults(claims, defaults, drop_keys)
     grouped = with_ndc9(lines).groupBy(*SAME_DAY_KEYS).agg(
         F.sum("quantity").alias("quantity_sum"),
         F.sum("daysSupply").alias("daysSupply"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rxclaims import schemas as S
 from rxclaims.functions import DEFAULT_SALT, clean_text
-from rxclaims.operators import approx, claims, episodes, era, reports, supply
+from rxclaims.operators import approx, claims, episodes, era, partials, reports, supply
 from rxclaims.operators.dispense import dispenses_by_member, pseudonymise
 from rxclaims.sources.tables import read_claims
 
@@ -24,6 +24,10 @@ def _dispenses(spark, data_dir) -> DataFrame:
     return dispenses_by_member(_accepted(spark, data_dir))
 
 
+def dispense_versions(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
+    return partials.dispense_versions(_accepted(spark, data_dir), salt)
+
+
 def zero_total_dispenses(spark: SparkSession, data_dir: str, salt: str = DEFAULT_SALT) -> DataFrame:
     return reports.zero_total_dispenses(_accepted(spark, data_dir), salt)
 

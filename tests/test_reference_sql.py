@@ -36,6 +36,7 @@ CASES = {
     "reversals": (claim_lines.reversal_matching, over_claims, "reversal_pairs"),
     "dispenses": (claims_job.medication_dispense_job, over_claims, "dispenses_from_claims"),
     "claims_to_eras": (claims_job.claims_to_eras, over_claims, "eras_from_claims"),
+    "versions": (dispensing.dispense_versions, over_claims, "dispense_history"),
     "eras_one_plan": (dispensing.eras_from_claims, over_claims, "eras_from_claims"),
     "zero_totals": (dispensing.zero_total_dispenses, over_claims, "fully_reversed_dispenses"),
     "merged": (dispensing.merged_dispense_claims, over_claims, "multi_line_dispenses"),
