@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from rxclaims import schemas as S
 from rxclaims.operators import claims
@@ -12,6 +13,7 @@ from rxclaims.operators.era import medication_era
 from rxclaims.operators.reports import monthly_dispense_volume
 from rxclaims.streaming.crosswalk import CrosswalkStream
 from rxclaims.streaming.incremental import ClaimState, claim_file_stream, run_available
+from rxclaims.streaming.state import Generation
 from tests.helpers import assert_same_rows, raw_claims
 
 # Invented claim lines per delivery file; the second delivery reverses an
@@ -115,3 +117,60 @@ def test_stream_source_reads_landed_schema(spark, tmp_dir):
     land(spark, f"{tmp_dir}/landing", FIRST, "2020-03-05 00:00:00")
     stream = claim_file_stream(spark, f"{tmp_dir}/landing")
     assert stream.isStreaming and stream.schema == S.RAW_CLAIMS_SCHEMA
+
+
+# An invented delivery that renames the drug of one dispense and changes another.
+THIRD = {
+    "rx001_20200701_1.csv": [
+        (9, "M3", "2020-03-02", "44444000501", "EPSIL", "EPSILANE XR", "0", "0", "5 MG", "0", "TABLET", "ORAL"),
+        (10, "M2", "2020-01-11", "33333000401", "GAMMEX", "TEST STRIP", "7", "7", "", "0", "STRIP", ""),
+    ],
+}
+
+
+def replayed(feed):
+    """The eras that the changes lead to, month by month, from nothing."""
+    eras = {}
+    for month in sorted({r.received_month for r in feed}):
+        rows = [r for r in feed if r.received_month == month]
+        for r in rows:
+            if r.change in ("delete", "before"):
+                assert eras.pop((r.patientId, r.genericName)) == tuple(r)[2:]
+        for r in rows:
+            if r.change in ("insert", "after"):
+                assert eras.setdefault((r.patientId, r.genericName), tuple(r)[2:]) == tuple(r)[2:]
+    return list(eras.values())
+
+
+def test_change_feed_leads_to_the_eras(spark, tmp_dir, monkeypatch):
+    state = ClaimState(f"{tmp_dir}/state", mode="changes", buckets=3)
+    months = [("2020-03-05 00:00:00", FIRST), ("2020-06-05 00:00:00", SECOND), ("2020-07-05 00:00:00", THIRD)]
+    batches = [raw_claims(spark, [r for rs in d.values() for r in rs], received_at=at) for at, d in months]
+    state.handle_batch(batches[0], 0)
+    state.handle_batch(batches[1], 1)
+    before = state.eras(spark).collect()
+
+    with monkeypatch.context() as broken:  # a batch that stops before its end changes no era, and can be taken in again
+        broken.setattr(ClaimState, "_publish_changes", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            state.handle_batch(batches[2], 2)
+    assert_same_rows(state.eras(spark).collect(), before, "after a stop")
+    for _ in range(2):
+        state.handle_batch(batches[2], 2)
+        feed = state.changes(spark).collect()
+        expected = medication_era(medication_dispense(claims.accepted_claims(batch_of(spark, {**FIRST, **SECOND, **THIRD})))).collect()
+        assert_same_rows(state.eras(spark).collect(), expected, "eras")
+        assert_same_rows(replayed(feed), expected, "replayed feed")
+    july = sorted((r.change, r.genericName) for r in feed if r.received_month == dt.date(2020, 7, 1))
+    assert july == [("after", "TEST STRIP"), ("before", "TEST STRIP"), ("delete", "EPSILANE"), ("insert", "EPSILANE XR")]
+
+
+def test_parts_that_become_empty_show_no_old_rows(spark, tmp_dir):
+    schema = "n long, part int"
+    typed = spark.createDataFrame([], "n long").schema
+    for batch, rows in enumerate([[(1, 0), (2, 1)], [(3, 0)], [], [(4, 1)]]):
+        for _ in range(2):
+            after = Generation.before(spark, tmp_dir, batch).next(batch)
+            after.write("t", spark.createDataFrame(rows, schema), [0, 1])
+            after.commit(spark)
+            assert sorted(map(tuple, Generation.before(spark, tmp_dir).read(spark, "t", typed).collect())) == rows
