@@ -1,39 +1,22 @@
 """Give new member numbers pseudonyms as claim files arrive; stored ids never change.
 
-For each batch, members not yet in the stored crosswalk get random ids,
-written first to the batch's staging folder and then appended to the store,
-skipping any member a previous attempt of the same batch already appended.
-Once stored, an id is never rewritten, so a replay changes nothing.
+Members of a batch that the store lacks get random ids in one commit. A batch
+that is taken in again finds its members stored, so a replay changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rxclaims.operators.crosswalk import extend_crosswalk
-from rxclaims.schemas import CROSSWALK_SCHEMA
-from rxclaims.streaming.state import read_state
+from rxclaims.plans.crosswalk_job import extend_stored_crosswalk, with_new_marked
+from rxclaims.sinks.snapshots import SnapshotTable
 
 
 class CrosswalkStream:
-    def __init__(self, store: str, staging_root: str):
+    def __init__(self, store: SnapshotTable):
         self.store = store
-        self.staging_root = staging_root.rstrip("/")
 
     def handle_batch(self, raw: DataFrame, batch_id: int) -> None:
-        spark = raw.sparkSession
-        staging = f"{self.staging_root}/batch={batch_id}"
-        stored = read_state(spark, self.store, CROSSWALK_SCHEMA)
-        added = extend_crosswalk(raw, stored).where(F.col("is_new")).drop("is_new")
-        added.write.mode("overwrite").parquet(staging)
-        fresh = spark.read.schema(CROSSWALK_SCHEMA).parquet(staging)
-        stored_now = read_state(spark, self.store, CROSSWALK_SCHEMA).select("member_number")
-        fresh.join(stored_now, "member_number", "left_anti").write.mode("append").parquet(self.store)
+        extend_stored_crosswalk(raw.sparkSession, raw, self.store)
 
-    def result(self, spark: SparkSession, initial: DataFrame) -> DataFrame:
-        """The stored crosswalk with is_new relative to the `initial` crosswalk."""
-        start = initial.select("member_number", F.lit(False).alias("_old"))
-        return (
-            read_state(spark, self.store, CROSSWALK_SCHEMA)
-            .join(start, "member_number", "left")
-            .select("member_number", "patient_id", "assigned_at", F.col("_old").isNull().alias("is_new"))
-        )
+    def result(self, spark: SparkSession, since: int) -> DataFrame:
+        """The stored crosswalk, with is_new for members added after a snapshot."""
+        return with_new_marked(spark, self.store, self.store.latest(spark), since)

@@ -11,6 +11,7 @@ from rxclaims.operators import claims
 from rxclaims.operators.dispense import medication_dispense
 from rxclaims.operators.era import medication_era
 from rxclaims.operators.reports import monthly_dispense_volume
+from rxclaims.plans.crosswalk_job import crosswalk_store
 from rxclaims.streaming.crosswalk import CrosswalkStream
 from rxclaims.streaming.incremental import ClaimState, claim_file_stream, run_available
 from rxclaims.streaming.state import Generation
@@ -99,13 +100,14 @@ def test_crosswalk_stream_keeps_ids(spark, tmp_dir):
     initial = spark.createDataFrame(
         [("M1", "11111111-1111-4111-8111-111111111111", dt.datetime(2019, 1, 1))], S.CROSSWALK_SCHEMA
     )
-    initial.write.parquet(f"{tmp_dir}/store")
-    job = CrosswalkStream(f"{tmp_dir}/store", f"{tmp_dir}/staging")
+    store = crosswalk_store(f"{tmp_dir}/store")
+    assert store.add(initial, on=0)
+    job = CrosswalkStream(store)
     job.handle_batch(batch_of(spark, FIRST), 0)
-    first = {r.member_number: r.patient_id for r in job.result(spark, initial).collect()}
+    first = {r.member_number: r.patient_id for r in job.result(spark, since=1).collect()}
     job.handle_batch(batch_of(spark, FIRST), 0)
     job.handle_batch(batch_of(spark, SECOND), 1)
-    rows = job.result(spark, initial).collect()
+    rows = job.result(spark, since=1).collect()
     final = {r.member_number: r.patient_id for r in rows}
     assert final == first
     assert final["M1"] == "11111111-1111-4111-8111-111111111111"
