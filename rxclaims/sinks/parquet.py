@@ -9,15 +9,16 @@ DEFAULT_BUCKETS = 64
 
 def write_by_patient(
     df: DataFrame, path: str, key: str = "patientId", mode: str = "overwrite", tasks: int | None = None,
-    files_per_patient: int = 2, table: str | None = None,
+    files_per_patient: int = 1, table: str | None = None,
 ) -> None:
     """One folder per patient (`patientId=<id>`), replacing all earlier output.
 
     Opening a file costs more than its few rows, so patients are dealt to a
     fixed number of tasks (the session's shuffle partitions if not given)
-    whatever their bytes. A patient's rows go to up to `files_per_patient`
-    tasks by a hash of the row, which splits a very large patient. With `table` the folder also becomes the
-    catalog table of that name.
+    whatever their bytes. Dispenses and eras hold few rows of one patient; for
+    rows of which one patient may have very many, `files_per_patient` deals
+    them to as many tasks by a hash of the row. With `table` the folder also
+    becomes the catalog table of that name.
     """
     tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(files_per_patient))
