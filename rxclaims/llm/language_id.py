@@ -24,8 +24,9 @@ from rxclaims.llm.text_batches import Words, WordValues, slices, sum_by_text, wo
 BEGIN = "▁"
 UNKNOWN = "und"
 NO_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
-#: Longest piece that is looked up, and characters of a word that are summed at once; longer words are cut.
-LONGEST, WORD = 12, 32
+LETTER = regex.compile(r"\p{L}")
+#: Characters of words of one length that are summed at once, or one word.
+TOGETHER = 1 << 17
 #: Probability of a character that the vocabulary lacks.
 STRANGE = 1e-7
 #: After so many characters the forward pass sets its values back to about 1, far before they reach 0.
@@ -37,14 +38,9 @@ PREDICTIONS = "doc_id long, lang_pred string, score double"
 
 
 def letters(word: str) -> str:
-    """The word as it is scored: letters and their marks in lower case."""
-    return NO_LETTERS.sub("", word).lower()
-
-
-def parts(word: str) -> list[str]:
-    """A word with its beginning marked, cut into stretches of bounded length."""
-    word = BEGIN + word
-    return [word[i : i + WORD] for i in range(0, len(word), WORD)]
+    """The word as it is scored: letters and their marks in lower case; empty if it has marks only."""
+    plain = NO_LETTERS.sub("", word).lower()
+    return plain if plain.isalpha() or LETTER.search(plain) else ""
 
 
 def characters(words: list[str], length: int) -> np.ndarray:
@@ -53,11 +49,12 @@ def characters(words: list[str], length: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """keys: sorted hashes of the pieces; probabilities: a row for each piece, a column for each language."""
+    """keys: sorted hashes of the pieces; probabilities: a row for each piece, a column for each language; longest: letters of the longest piece."""
 
     languages: list[str]
     keys: np.ndarray
     probabilities: np.ndarray
+    longest: int
 
     def __post_init__(self) -> None:
         """Most stretches of a word are no piece, which one bit of their hash's first 20 bits mostly tells."""
@@ -83,33 +80,43 @@ class LanguageModel:
             for column in block.T:
                 keys[at] = keys[at] * BASE + column + np.uint64(1)
         order = np.argsort(keys)
-        return cls(languages, keys[order], np.ascontiguousarray(probabilities[order]))
+        return cls(languages, keys[order], np.ascontiguousarray(probabilities[order]), max(map(len, pieces), default=1))
 
     def forward(self, words: list[str], length: int) -> np.ndarray:
-        """The logarithm of the probability of words of one length in each language."""
+        """The logarithm of the probability of words of one length in each language.
+
+        Only the last few forward values are kept, as far back as a piece reaches.
+        """
         block = characters(words, length) + np.uint64(1)
         n, width = len(words), len(self.languages)
-        reached = np.zeros((length + 1, n, width))
+        kept = self.longest + 1
+        reached = np.zeros((kept, n, width))
         reached[0] = 1
         taken = np.zeros((n, width))
         keys = np.zeros((n, length), np.uint64)
         rows: list[np.ndarray] = []
-        for size in range(1, min(LONGEST, length) + 1):
+        sizes: list[list[int]] = [[1] for _ in range(length + 1)]  # of the pieces that end at each place
+        for size in range(1, min(self.longest, length) + 1):
             keys = keys[:, : length - size + 1] * BASE + block[:, size - 1 :]
             rows.append(self.find(keys))
+            if size > 1:
+                for start in np.flatnonzero((rows[-1] >= 0).any(axis=0)).tolist():
+                    sizes[start + size].append(size)
         for end in range(1, length + 1):
-            for size in range(1, min(LONGEST, end) + 1):
-                row = rows[size - 1][:, end - size]
+            now = reached[end % kept]
+            now[:] = 0
+            for size in sizes[end]:
+                row, before = rows[size - 1][:, end - size], reached[(end - size) % kept]
                 known = np.flatnonzero(row >= 0)
-                reached[end][known] += reached[end - size][known] * self.probabilities[row[known]]
+                now[known] += before[known] * self.probabilities[row[known]]
                 if size == 1 and len(known) < n:
                     strange = np.flatnonzero(row < 0)
-                    reached[end][strange] += reached[end - 1][strange] * STRANGE
+                    now[strange] += before[strange] * STRANGE
             if end % RESCALE == 0:
-                by = reached[end].copy()
-                reached[max(0, end - LONGEST + 1) : end + 1] /= by
+                by = now.copy()
+                reached /= by
                 taken += np.log(by)
-        return np.log(reached[length]) + taken
+        return np.log(reached[length % kept]) + taken
 
     def of_words(self, words: list[str]) -> np.ndarray:
         """For each word its evidence for each language, and 1 if it has letters."""
@@ -117,13 +124,13 @@ class LanguageModel:
         by_length: dict[int, tuple[list[int], list[str]]] = {}
         for i, word in enumerate(words):
             if plain := letters(word):
-                for part in parts(plain):
-                    places, same = by_length.setdefault(len(part), ([], []))
-                    places.append(i)
-                    same.append(part)
+                places, same = by_length.setdefault(len(plain) + 1, ([], []))
+                places.append(i)
+                same.append(BEGIN + plain)
         for length, (places, same) in by_length.items():
-            for at in range(0, len(same), 4096):  # stays in the processor's cache
-                np.add.at(out, (places[at : at + 4096], slice(0, -1)), self.forward(same[at : at + 4096], length))
+            step = min(4096, max(1, TOGETHER // length))  # stays in the processor's cache
+            for at in range(0, len(same), step):
+                out[places[at : at + step], :-1] = self.forward(same[at : at + step], length)
             out[places, -1] = 1
         return out
 
@@ -160,7 +167,7 @@ def fit(labelled: DataFrame, vocabulary: str, per_language: int = 2000, smoothin
     n[table["piece"].to_numpy(np.int64), [languages.index(x) for x in table["lang"]]] = table["n"]
     overall = (n.sum(axis=1, keepdims=True) + 0.1) / (n.sum() + 0.1 * len(pieces))
     shares = (n + smoothing * overall) / (n.sum(axis=0) + smoothing)
-    usable = [i for i, p in enumerate(pieces) if 0 < len(p) <= LONGEST and not (cutter.is_control(i) or cutter.is_unknown(i) or cutter.is_byte(i)) and p == p.lower()]
+    usable = [i for i, p in enumerate(pieces) if p and not (cutter.is_control(i) or cutter.is_unknown(i) or cutter.is_byte(i)) and p == p.lower()]
     return LanguageModel.of(languages, [pieces[i] for i in usable], shares[usable])
 
 
@@ -210,7 +217,7 @@ def keep_identified(documents: DataFrame, model: LanguageModel) -> DataFrame:
             if shared.value.languages:
                 kept = pa.array(classify(batch.column("text"), shared.value, values)[1] >= LEAST_SCORE)
             else:
-                kept = pc.match_substring_regex(batch.column("text"), r"[\p{L}\p{M}]")
+                kept = pc.match_substring_regex(batch.column("text"), r"\p{L}")
             yield batch.filter(kept)
 
     return documents.mapInArrow(identified, documents.schema)

@@ -156,12 +156,13 @@ def calibrate(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(b[0] - b[1] * center / spread), float(b[1] / spread)
 
 
-def fit(documents: DataFrame, labels: DataFrame, per_label: int = 10_000, max_terms: int = 200_000) -> ToxicityModel:
+def fit(documents: DataFrame, labels: DataFrame, per_label: int = 10_000) -> ToxicityModel:
     """Learn from texts (doc_id, text) and their labels (doc_id, toxic: 0 or 1).
 
     At most per_label texts of each label are read, equal texts once; three
-    quarters of them give the weights of at most max_terms terms, the ones in
-    most texts, and the rest the calibration. Without texts of both labels
+    quarters of them give the weights of all terms that enough of them hold,
+    and the rest the calibration. So the number of terms is bounded by
+    per_label, whatever the size of the tables. Without texts of both labels
     every score is the share of toxic labels.
     """
     labels = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)")
@@ -177,7 +178,7 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 10_000, max_te
 
     seen = sample.where("not aside").select("text", "toxic").mapInArrow(count, "term string, clean long, toxic long")
     table = seen.groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where(F.col("clean") + F.col("toxic") >= LEAST_TEXTS)
-    top = table.orderBy(F.desc(F.col("clean") + F.col("toxic")), "term").limit(max_terms).toPandas()
+    top = table.toPandas().sort_values("term", ignore_index=True)
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     share = sizes.get(1, 0) / max(1, sum(sizes.values()))
     if not 0 < share < 1 or top.empty:
@@ -206,7 +207,7 @@ def fit(documents: DataFrame, labels: DataFrame, per_label: int = 10_000, max_te
 
 def keep_clean(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """The documents whose text isn't predicted to be toxic, with all their columns."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # at most max_terms terms
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # terms of the labelled sample
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         values = word_values(shared.value)
@@ -224,7 +225,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     without words, or null, has the score of no evidence. Other columns are
     not read.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)  # at most max_terms terms
+    shared = documents.sparkSession.sparkContext.broadcast(model)  # terms of the labelled sample
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -200,6 +201,29 @@ def test_forward_pass_sums_all_segmentations():
     assert model.forward(["▁ab"], 3)[0, 0] == pytest.approx(np.log(0.1 * 0.25 + 0.2 * 0.3 * 0.25 + 0.2 * 0.15))
 
 
+def test_words_of_any_length_are_summed_whole():
+    r = random.Random(5)
+    pieces = ["▁", "a", "b", "ab", "ba", "aab", "▁ab", "abababababababab", "b" * 20]
+    p = np.array([[r.uniform(0.01, 0.3), r.uniform(0.01, 0.3)] for _ in pieces])
+    model = language_id.LanguageModel.of(["x", "y"], pieces, p)
+    words = ["".join(r.choice(["a", "b", "abab" * 4, "b" * 20, "c"]) for _ in range(n)) for n in (1, 5, 41, 41, 90, 300)]
+    for word, found in zip(words, model.of_words(words), strict=True):
+        marked, sums = "▁" + word, [(Decimal(1), Decimal(1))]  # over all ways to cut the beginning of the word
+        for end in range(1, len(marked) + 1):
+            ways = [(marked[end - len(q) : end] == q and len(q) <= end, len(q), share) for q, share in zip(pieces, p, strict=True)]
+            ways.append((marked[end - 1] == "c", 1, np.array([language_id.STRANGE] * 2)))
+            sums.append(tuple(sum(sums[end - size][k] * Decimal(float(share[k])) for fits, size, share in ways if fits) for k in (0, 1)))
+        assert found[:2] == pytest.approx([float(s.ln()) for s in sums[-1]], rel=1e-5)
+
+
+def test_marks_without_a_letter_have_no_language(spark):
+    marks = ["❤️", "1️⃣ 2️⃣", "\u0301", "e\u0301", None]
+    model = language_id.LanguageModel.of(["x"], ["▁", "e"], np.array([[0.5], [0.5]]))
+    for known in (model, language_id.LanguageModel.of([], [], np.zeros((0, 0)))):
+        assert [r.doc_id for r in language_id.keep_identified(documents(spark, marks), known).collect()] == [3]
+    assert [r.lang_pred for r in sorted(language_id.predict(documents(spark, marks), model).collect())] == ["und", "und", "und", "x", "und"]
+
+
 def test_long_runs_of_a_script_no_language_has_leave_other_texts_alone():
     scripts = "กขคงจฉชซ日本語東京大学"
     pieces = ["▁", *scripts, *"abcdefgh"]
