@@ -31,7 +31,7 @@ from rxclaims.llm.text_batches import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 FIXED = regex.compile(r"(?<=\p{L})(?!\p{L})|(?<=\p{N})(?!\p{N})|(?<=[^\s\p{L}\p{N}])(?=[\s\p{N}])")
 #: Characters that the encoder takes at once, and characters on each side of a cut that are encoded again at first.
-LEAF, WINDOW = 1 << 14, 32
+LEAF, WINDOW = 1 << 9, 32
 DIGESTS = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
