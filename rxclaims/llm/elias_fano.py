@@ -28,22 +28,36 @@ class Monotone:
 
     @classmethod
     def of(cls, values: np.ndarray) -> Monotone:
-        values = np.asarray(values, np.int64)
+        values = np.asarray(values).astype(np.uint64)
         n = len(values)
         if n == 0:
             return cls(0, 0, np.zeros(0, np.uint8), np.zeros(0, np.uint8), np.zeros(0, np.uint32))
         low_bits = max(0, (int(values[-1]) // n).bit_length() - 1)
-        low = values[:, None] >> np.arange(low_bits) & 1
-        ones = (values >> low_bits) + np.arange(n)
+        low = np.zeros((n, low_bits), bool)
+        for bit in range(low_bits):
+            low[:, bit] = values >> np.uint64(bit) & np.uint64(1)
+        ones = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
         bits = np.zeros(int(ones[-1]) + 1, bool)
         bits[ones] = True
-        return cls(n, low_bits, np.packbits(low.astype(bool), bitorder="little"), np.packbits(bits, bitorder="little"), ones[::SAMPLE].astype(np.uint32))
+        return cls(n, low_bits, np.packbits(low, bitorder="little"), np.packbits(bits, bitorder="little"), ones[::SAMPLE].astype(np.uint32))
 
-    def values(self) -> np.ndarray:
-        """All numbers."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        bits = np.unpackbits(self.low, count=self.count * self.low_bits, bitorder="little").reshape(self.count, self.low_bits)
-        return (ones - np.arange(self.count) << self.low_bits) + bits @ (1 << np.arange(self.low_bits, dtype=np.int64))
+    def run(self, start: int, stop: int) -> np.ndarray:
+        """Numbers start to stop, from the samples around them; no other number is decoded."""
+        if stop <= start:
+            return np.zeros(0, np.uint64)
+        sample, after = start // SAMPLE, (stop - 1) // SAMPLE + 1
+        first = int(self.samples[sample])
+        last = int(self.samples[after]) if after < len(self.samples) else 8 * len(self.high)
+        bits = np.unpackbits(self.high[first // 8 : (last + 7) // 8], bitorder="little")
+        bits[: first % 8] = 0
+        ones = np.flatnonzero(bits)[start - sample * SAMPLE :][: stop - start] + first // 8 * 8
+        found = (ones - np.arange(start, stop)).astype(np.uint64) << np.uint64(self.low_bits)
+        at = start * self.low_bits
+        low = np.unpackbits(self.low[at // 8 : (stop * self.low_bits + 7) // 8], bitorder="little")[at % 8 :]
+        low = low[: (stop - start) * self.low_bits].reshape(stop - start, self.low_bits)
+        for bit in range(self.low_bits):
+            found |= low[:, bit].astype(np.uint64) << np.uint64(bit)
+        return found
 
     def select(self, i: int) -> int:
         """Number i, from its low bits and the place of the i-th set bit."""

@@ -25,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from rxclaims.llm.elias_fano import Monotone
 from rxclaims.llm.tables import stored
@@ -35,6 +36,8 @@ from rxclaims.session import new_run_dir
 MARK = b"TOKENIDS"
 #: A task begins another file beyond so many ids.
 FILE_IDS = 1 << 26
+#: Documents whose boundaries are selected at once.
+TOGETHER = 1 << 14
 #: Stands for a missing doc_id, before all others.
 NO_ID = np.iinfo(np.int64).min
 FILES = "file string, first_id long, number long, n_documents long, n_ids long"
@@ -72,7 +75,7 @@ class TokenFileWriter:
         names = np.concatenate(self.names)
         first = int(names[missing]) if missing < len(names) else 0
         about: dict = {"width": self.width, "ids": self.count, "missing": missing, "first": first}
-        for key, values in (("ends", np.concatenate(self.ends)), ("names", names[missing:] - first)):
+        for key, values in (("ends", np.concatenate(self.ends)), ("names", names[missing:].astype(np.uint64) - np.uint64(first % (1 << 64)))):
             coded = Monotone.of(values)
             parts = coded.parts()
             about[key] = [coded.count, coded.low_bits, *map(len, parts)]
@@ -123,8 +126,11 @@ class TokenFile:
         """The ids of the document at a place."""
         return self.between(self.ends.select(place - 1) if place else 0, self.ends.select(place))
 
-    def document_ids(self) -> list[int | None]:
-        return [None] * self.about["missing"] + (self.names.values() + self.about["first"]).tolist()
+    def document_ids(self, start: int, stop: int) -> list[int | None]:
+        """The documents' own ids from one place to another."""
+        missing = self.about["missing"]
+        named = self.names.run(max(start - missing, 0), max(stop - missing, 0)) + np.uint64(self.about["first"] % (1 << 64))
+        return [None] * (min(stop, missing) - min(start, missing)) + named.astype(np.int64).tolist()
 
 
 def range_ends(documents: DataFrame, ranges: int) -> np.ndarray:
@@ -145,8 +151,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     files. There are as many ranges as Spark has shuffle partitions. Repeated
     doc_ids stand together, ordered by the bytes of their ids. Other columns
     are not read. An empty table gives no file. A task that runs again
-    replaces its own files by equal ones. width: bytes of an id, 2 or 4.
+    replaces its own files by equal ones. width: bytes of an id, 2 or 4; a
+    vocabulary with larger ids is refused.
     """
+    if max(end_id, Tokenizer.from_file(tokenizer).get_vocab_size() - 1) >> 8 * width:
+        raise ValueError(f"{tokenizer} has ids of more than {width} bytes")
     storage, inner = open_storage(folder)
     storage.create_dir(inner, recursive=True)
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -214,24 +223,23 @@ def read_token_files(files: DataFrame) -> DataFrame:
         for batch in batches:
             for path, start in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 file = TokenFile(path)
-                ends, names = file.ends.values(), file.document_ids()
-                first = 0
+                first = base = 0
                 while first < len(file):  # about four million ids at a time, or one document
-                    base = int(ends[first - 1]) if first else 0
-                    last = max(first + 1, int(np.searchsorted(ends, base + (1 << 22), side="right")))
-                    bounds = np.concatenate([[base], ends[first:last]])
-                    ids = memoryview(file.between(base, int(ends[last - 1])).astype("<u4")).cast("B")
+                    ends = file.ends.run(first, min(first + TOGETHER, len(file))).astype(np.int64)
+                    ends = ends[: max(1, int(np.searchsorted(ends, base + (1 << 22), side="right")))]
+                    bounds, last = np.concatenate([[base], ends]), first + len(ends)
+                    ids = memoryview(file.between(base, int(ends[-1])).astype("<u4")).cast("B")
                     cuts = ((bounds - base) * 4).tolist()
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array(names[first:last], pa.int64()),
+                            pa.array(file.document_ids(first, last), pa.int64()),
                             pa.array(bounds[:-1] + start),
                             pa.array(np.diff(bounds)),
                             pa.array([zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.int64()),
                         ],
                         ["doc_id", "start", "n_tokens", "ids_crc32"],
                     )
-                    first = last
+                    first, base = last, int(ends[-1])
 
     return placed.repartition(max(1, count)).mapInArrow(documents, DOCUMENTS)
 
