@@ -76,6 +76,12 @@ class Texts:
         """The sum over each text's words of a number known for each distinct word."""
         return sum_by_text(of_distinct[self.words.codes], self.words.offsets).astype(np.int64)
 
+    def of(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words of the texts at some places, in order, and where each text's words begin and end."""
+        chosen = np.zeros(len(self.n_words), bool)
+        chosen[at] = True
+        return self.words.codes[np.repeat(chosen, self.n_words)], np.concatenate([[0], np.cumsum(self.n_words[at])])
+
     def _repeated_lines(self) -> np.ndarray:
         lines = pc.split_pattern(self.texts, "\n")
         flat = lines.flatten()
@@ -118,8 +124,10 @@ def many_repeated_lines(t: Texts, at: np.ndarray) -> np.ndarray:
 
 def few_letters(t: Texts, at: np.ndarray) -> np.ndarray:
     """Fewer than seven in ten words hold a letter."""
-    lettered = pc.match_substring_regex(t.words.distinct, r"\pL").to_numpy(zero_copy_only=False)
-    return 10 * t.total(lettered)[at] < 7 * t.n_words[at]
+    codes, offsets = t.of(at)
+    used, codes = np.unique(codes, return_inverse=True)
+    lettered = pc.match_substring_regex(t.words.distinct.take(pa.array(used)), r"\pL").to_numpy(zero_copy_only=False)
+    return 10 * sum_by_text(lettered[codes], offsets) < 7 * t.n_words[at]
 
 
 def one_word_dominates(t: Texts, at: np.ndarray) -> np.ndarray:
@@ -133,9 +141,10 @@ def one_word_dominates(t: Texts, at: np.ndarray) -> np.ndarray:
 
 def stutters(t: Texts, at: np.ndarray) -> np.ndarray:
     """Over four in ten words equal the word before them."""
-    codes, texts = t.words.codes, t.words.text_numbers()
-    again = np.concatenate([[False], (codes[1:] == codes[:-1]) & (texts[1:] == texts[:-1])])[: len(codes)]
-    return 10 * sum_by_text(again, t.words.offsets)[at] > 4 * t.n_words[at]
+    codes, offsets = t.of(at)
+    again = np.concatenate([[False], codes[1:] == codes[:-1]])[: len(codes)]
+    again[offsets[:-1][t.n_words[at] > 0]] = False  # a text's first word follows none
+    return 10 * sum_by_text(again, offsets) > 4 * t.n_words[at]
 
 
 RULES = (
@@ -161,30 +170,46 @@ def best_order(texts: pa.Array, rules: tuple[Rule, ...] = RULES) -> tuple[Rule,
     return tuple(sorted(rules, key=worth, reverse=True))
 
 
-def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000) -> DataFrame:
+def cascade(texts: Texts, ordered: tuple[Rule, ...], named: tuple[Rule, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each text is kept, and the rule that rejects it, none if it failed at the base.
+
+    Rules are tried as ordered, each on the texts that none before it rejected.
+    Of several rules that reject a text the first of `named` is given, so the
+    order changes only the cost.
+    """
+    failed = np.full(len(texts.n_words), None, object)
+    start = at = np.flatnonzero(~texts.base_failed())
+    for rule in ordered:
+        at = at[~rule.rejects(texts, at)]
+    kept = np.zeros(len(failed), bool)
+    kept[at] = True
+    gone = np.setdiff1d(start, at, assume_unique=True)
+    for rule in named:
+        bad = rule.rejects(texts, gone)
+        failed[gone[bad]] = rule.name
+        gone = gone[~bad]
+    return kept, failed
+
+
+def judge(documents: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = 1000, sample_letters: int = 20_000) -> DataFrame:
     """Counts and verdict for doc_id and text of each document.
 
     Words are runs of characters other than ASCII white space. base_failed:
     fewer than 10 words, or over a fifth of the words in repeated windows of
     five. kept: no base failure and no rule rejects the text; failed_rule names
-    one rule that does. A null text has no words and fails. sample_rows: texts
-    on which the rules' order is worked out. Other columns are not read.
+    the first of the rules that does. A null text has no words and fails; there
+    is one row for each row, repeated and missing doc_ids included.
+    sample_rows: texts of at most sample_letters characters on which the rules'
+    order is worked out. Other columns are not read.
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    ordered = best_order(pa.array([r[0] for r in rows.select("text").limit(sample_rows).collect()], pa.string()), rules)
+    ordered = best_order(pa.array([r[0] for r in rows.select("text").where(F.length("text") <= sample_letters).limit(sample_rows).collect()], pa.string()), rules)
 
     def verdicts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = Texts(batch.column("text"))
             base = texts.base_failed()
-            failed = np.full(len(base), None, object)
-            at = np.flatnonzero(~base)
-            for rule in ordered:
-                bad = rule.rejects(texts, at)
-                failed[at[bad]] = rule.name
-                at = at[~bad]
-            kept = np.zeros(len(base), bool)
-            kept[at] = True
+            kept, failed = cascade(texts, ordered, rules)
             counts = [pa.array(getattr(texts, name), pa.int64()) for name in COUNTS]
             columns = [batch.column("doc_id"), *counts, pa.array(base), pa.array(kept), pa.array(failed, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in VERDICTS.split(", ")])

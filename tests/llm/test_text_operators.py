@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -52,11 +53,13 @@ def test_encoder_gives_the_tokenizers_ids(tokenizer):
         assert ids[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("count,highest", [(0, 1), (1, 0), (5, 3), (1000, 10), (1000, 10**9)])
+@pytest.mark.parametrize("count,highest", [(0, 1), (1, 0), (5, 3), (1000, 10), (1000, 10**9), (1000, 2**64 - 2)])
 def test_coded_numbers_are_selected_and_read_back(count, highest):
-    values = np.sort(np.random.default_rng(1).integers(0, highest + 1, count))
+    values = np.sort(np.random.default_rng(1).integers(0, highest + 1, count, np.uint64))
     coded = Monotone.of(values)
-    assert coded.values().tolist() == values.tolist() == [coded.select(i) for i in range(count)]
+    assert coded.run(0, count).tolist() == values.tolist() == [coded.select(i) for i in range(count)]
+    for start, stop in [(0, 1), (1, 5), (255, 257), (256, 512), (300, 999), (999, 1000), (7, 7)]:
+        assert coded.run(min(start, count), min(stop, count)).tolist() == values[start:stop].tolist()
 
 
 def test_token_files_hold_every_document(spark, tmp_dir, tokenizer):
@@ -69,14 +72,15 @@ def test_token_files_hold_every_document(spark, tmp_dir, tokenizer):
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4")))
         start += len(ids)
     first = token_files.TokenFile(files.orderBy("number").first().file)
-    assert first.ids(0).tolist() == [2] and first.document_ids()[0] == 0
+    assert first.ids(0).tolist() == [2] and first.document_ids(0, 1) == [0]
 
 
 def test_token_files_take_missing_and_repeated_ids_and_empty_tables(spark, tmp_dir, tokenizer):
-    rows = [(None, "b"), (7, "z z"), (7, "a"), (None, None), (-3, "x"), (7, "a")]
+    low, high = -(2**63) + 1, 2**63 - 1
+    rows = [(None, "b"), (7, "z z"), (7, "a"), (None, None), (-3, "x"), (7, "a"), (low, "l"), (high, "h")]
     files = token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), tmp_dir, in_folder("byte_bpe_50k.json"), end_id=2)
     found = sorted(token_files.read_token_files(files).collect(), key=lambda row: row.start)
-    assert [row.doc_id for row in found] == [None, None, -3, 7, 7, 7]
+    assert [row.doc_id for row in found] == [None, None, low, -3, 7, 7, 7, high]
     assert sorted(row.n_tokens for row in found) == sorted(len(tokenizer.encode(text or "").ids) + 1 for _, text in rows)
     nothing = token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), tmp_dir, in_folder("byte_bpe_50k.json"), end_id=2)
     assert token_files.read_token_files(nothing).count() == 0
@@ -140,9 +144,21 @@ def test_quality_counts_and_verdicts(spark):
 
 
 def test_order_of_rules_changes_no_verdict():
-    texts = pa.array(ODD + random_texts(200))
-    for rules in (quality_rules.RULES, quality_rules.RULES[::-1]):
-        assert set(quality_rules.best_order(texts, rules)) == set(quality_rules.RULES)
+    assert set(quality_rules.best_order(pa.array(ODD + random_texts(200)))) == set(quality_rules.RULES)
+    r = random.Random(2)
+
+    def mixed(share, *odd):  # made-up texts of which a part would fail some rule
+        return " ".join(r.choice(odd) if r.random() < share else "".join(r.choice("abcdefgh") for _ in range(r.randint(1, 9))) for _ in range(60))
+
+    texts = [mixed(r.random(), *odd) for odd in (["#", "$$"], ["12", "7"], ["a"], ["x" * 60], ["b", "1 1"]) for _ in range(60)]
+    texts = quality_rules.Texts(pa.array([*texts, "", None, *["a b c d\n" * 3 + mixed(0, "x")] * 3, "\n".join("abcdefghijklmno"[i // 2] for i in range(30))]))
+    passed = np.flatnonzero(~texts.base_failed())
+    expected = {int(i): [rule.name for rule in quality_rules.RULES if rule.rejects(texts, np.array([i]))[0]] for i in passed}
+    assert len({names[0] for names in expected.values() if names}) >= 4
+    for rules in itertools.permutations(quality_rules.RULES):
+        kept, failed = quality_rules.cascade(texts, rules, quality_rules.RULES)
+        assert np.flatnonzero(kept).tolist() == [i for i, names in expected.items() if not names]
+        assert {i: failed[i] for i in expected} == {i: next(iter(names), None) for i, names in expected.items()}
 
 
 def test_maximal_segments_match_the_definition():
