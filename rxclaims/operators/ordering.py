@@ -1,9 +1,11 @@
 """Positions of records within a patient or an era.
 
 Rows are first counted per distinct sort key (partial aggregation absorbs
-repeated rows), positions are a running sum over those distinct keys, and the
-rows get their position back with an equi-join on the key. A window
-partition therefore holds one row per distinct key, never every raw row.
+repeated rows). Keys with one value of the leading sort column form a range:
+counts run on inside each range, and the totals of the ranges are carried from
+one to the next. So one patient's keys are numbered by as many tasks as there
+are ranges, and what is in one place is a row for each range (a product or a
+day). Rows get their position back with an equi-join on the key.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -16,10 +18,18 @@ def rank_within(df: DataFrame, partition: list, order: list) -> DataFrame:
     keys = partition + order
     alias = {c: f"_k{i}" for i, c in enumerate(keys)}
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*partition).orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    earlier = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    positions = counts.select(
-        *[F.col(c).alias(alias[c]) for c in keys], (earlier + 1).cast("bigint").alias("position")
+
+    def earlier(count: str, within: list, by: list):
+        window = Window.partitionBy(*within).orderBy(*[F.col(c).asc_nulls_first() for c in by])
+        return F.coalesce(F.sum(count).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    in_range = partition + order[:1]
+    ranges = counts.groupBy(*in_range).agg(F.sum("_n").alias("_total"))
+    ranges = ranges.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(in_range)], earlier("_total", partition, order[:1]).alias("_before"))
+    inside = counts.withColumn("_inside", earlier("_n", in_range, order[1:]) if order[1:] else F.lit(0))
+    carried = inside.join(ranges, [F.col(c).eqNullSafe(F.col(f"_r{i}")) for i, c in enumerate(in_range)])
+    positions = carried.select(
+        *[F.col(c).alias(alias[c]) for c in keys], (F.col("_before") + F.col("_inside") + 1).cast("bigint").alias("position")
     )
     cond = [F.col(c).eqNullSafe(F.col(alias[c])) for c in keys]
     return df.join(positions, cond, "inner").select(*df.columns, "position")

@@ -1,5 +1,6 @@
 """Every job with a plain-SQL statement of its result agrees with DuckDB running it."""
 
+import bisect
 import glob
 import os
 
@@ -7,6 +8,7 @@ import duckdb
 import pytest
 
 from rxclaims.operators import era
+from rxclaims.operators.ordering import order_patient_records
 from rxclaims.plans import claim_lines, claims_job, dispensing, stored_dispenses
 from rxclaims.plans.reference_sql import over_claims, over_stored_dispenses
 from tests.helpers import assert_same_rows
@@ -69,6 +71,16 @@ CASES = {
 }
 
 
+def test_one_patient_is_numbered_by_many_tasks(spark):
+    """Positions of one patient's records against a plain count."""
+    rows = [("P", None if i % 9 == 0 else f"{i % 40:09d}", f"2020-01-{1 + i % 28:02d}") for i in range(3000)]
+    records = spark.createDataFrame(rows + rows[:5], "patientId string, ndc9 string, fillDate string")
+    found = order_patient_records(records).collect()
+    keys = sorted(((r.ndc9 or "", r.fillDate) for r in found))
+    assert len(found) == len(rows) + 5
+    assert all(r.position == bisect.bisect_left(keys, (r.ndc9 or "", r.fillDate)) + 1 for r in found)
+
+
 def duck(data_dir):
     con = duckdb.connect()
     for path in glob.glob(f"{data_dir}/*.parquet"):
