@@ -63,12 +63,3 @@ def encode_patient_json(dispenses: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct(*DISPENSE_ORDER))).alias("_sorted")
     )
     return docs.select("patientId", _json_array("_sorted").alias("json"))
-
-
-def encode_era_json(eras: DataFrame) -> DataFrame:
-    """One row per patient: the JSON array text of its eras, sorted by generic name."""
-    records = era_json_record(eras)
-    docs = records.groupBy("patientId").agg(
-        F.array_sort(F.collect_list(F.struct(*ERA_ORDER))).alias("_sorted")
-    )
-    return docs.select("patientId", _json_array("_sorted").alias("json"))
