@@ -60,6 +60,29 @@ def treatment_episodes(dispenses: DataFrame, gap: int = 180, key=ERA_KEY) -> Dat
     )
 
 
+def treatment_persistence(dispenses: DataFrame, gap: int = 180, key=ERA_KEY) -> DataFrame:
+    """Share of patients still on a drug after so many days of their first episode (Kaplan-Meier).
+
+    An episode whose last fill is more than `gap` days before the latest fill
+    of all has ended; others may still run and leave the patients at risk at
+    their duration. One row per generic drug and duration at which an episode
+    ended. The windows run over one row per drug and duration.
+    """
+    latest = dispenses.agg(F.max("fillDate")).scalar()
+    ended = F.col("end_date") < F.date_sub(latest, gap)
+    durations = (
+        treatment_episodes(dispenses, gap, key).where("episode = 1")
+        .groupBy("genericName", F.datediff("end_date", "start_date").cast("bigint").alias("day"))
+        .agg(F.count(F.lit(1)).alias("episodes"), F.count(F.when(ended, 1)).alias("ended"))
+    )
+    drug = Window.partitionBy("genericName")
+    at_risk = F.sum("episodes").over(drug.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = durations.withColumn("at_risk", at_risk).where("ended > 0")
+    to_date = drug.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    persistence = F.product((F.col("at_risk") - F.col("ended")) / F.col("at_risk")).over(to_date)
+    return ends.select("genericName", "day", "at_risk", "ended", persistence.alias("persistence"))
+
+
 def overlap_adjusted_supply(dispenses: DataFrame, key=ERA_KEY) -> DataFrame:
     """When supply runs out if early refills are carried forward.
 

@@ -1,4 +1,4 @@
-"""Days on which patients were supplied: adherence by year, drugs taken at once.
+"""Days on which patients were supplied: adherence by year, drugs taken at once or together.
 
 Both reduce dispenses to one row per patient, generic drug and fill date
 before their windows, so a window is bounded by the calendar.
@@ -51,22 +51,27 @@ def adherence_by_year(dispenses: DataFrame, key: str = "patientId") -> DataFrame
     )
 
 
-def concurrent_medications(dispenses: DataFrame, key: str = "patientId") -> DataFrame:
-    """The first day on which a patient was supplied with the most generic drugs, and their names.
-
-    Overlapping supply of one drug becomes one span; the number of drugs on a
-    day is then the running sum of spans that begin less those that have ended.
-    """
+def _spans(dispenses: DataFrame, key: str) -> DataFrame:
+    """Stretches of days with supply of a drug, from start to the day before end; those of one drug never meet."""
     order = Window.partitionBy(key, "genericName").orderBy("fill")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     ends = _supplied(dispenses, key, F.max).withColumn("end", F.col("fill") + F.col("days"))
     opens = F.coalesce((F.col("fill") > F.max("end").over(before)).cast("int"), F.lit(1))
-    spans = (
+    return (
         ends.withColumn("opens", opens)
         .withColumn("span", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         .groupBy(key, "genericName", "span")
         .agg(F.min("fill").alias("start"), F.max("end").alias("end"))
     )
+
+
+def concurrent_medications(dispenses: DataFrame, key: str = "patientId") -> DataFrame:
+    """The first day on which a patient was supplied with the most generic drugs, and their names.
+
+    The number of drugs on a day is the running sum of spans that begin less
+    those that have ended.
+    """
+    spans = _spans(dispenses, key)
     changes = spans.select(key, F.explode(F.array(F.struct(F.col("start").alias("day"), F.lit(1).alias("change")), F.struct(F.col("end").alias("day"), F.lit(-1).alias("change")))).alias("c"))
     daily = changes.groupBy(key, F.col("c.day").alias("day")).agg(F.sum("c.change").alias("change"))
     running = F.sum("change").over(Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -74,3 +79,38 @@ def concurrent_medications(dispenses: DataFrame, key: str = "patientId") -> Data
     peaks = peaks.select(key, F.col("peak.drugs").alias("peak_generics"), (-F.col("peak.earliest")).alias("day"))
     covering = spans.join(peaks, key).where("start <= day and day < end")
     return covering.groupBy(key, "peak_generics", _day(F.col("day")).alias("peak_date")).agg(F.sort_array(F.collect_set("genericName")).alias("generics"))
+
+
+def medication_pairs(dispenses: DataFrame, key: str = "patientId") -> DataFrame:
+    """Generic drugs that patients take on the same day, and how much more often than by chance.
+
+    Of two spans that share a day, one begins inside the other. So each span is
+    listed once under the month in which it begins, and once under every month
+    that it covers up to the patient's last beginning; the two lists are joined
+    by patient and month, which spreads a patient with very many spans over
+    many tasks. Each patient counts once for a pair.
+    """
+    spans = _spans(dispenses, key)
+    last = F.max("start").over(Window.partitionBy(key))
+    until = F.least(F.col("end") - 1, F.col("last"))
+
+    def month(day):
+        return F.year(_day(day)) * 12 + F.month(_day(day))
+
+    begun = spans.select(key, F.col("genericName").alias("begun"), "start", month(F.col("start")).alias("month"))
+    covers = spans.withColumn("last", last).select(
+        key, F.col("genericName").alias("taken"), F.col("start").alias("since"), "end",
+        F.explode(F.sequence(month(F.col("start")), month(until))).alias("month"),
+    )
+    together = begun.join(covers, [key, "month"]).where("begun <> taken and since <= start and start < end")
+    pairs = (
+        together.select(key, F.least("begun", "taken").alias("generic_a"), F.greatest("begun", "taken").alias("generic_b"))
+        .distinct().groupBy("generic_a", "generic_b").agg(F.count(F.lit(1)).alias("patients"))
+    )
+    takers = spans.groupBy("genericName").agg(F.count_distinct(key).alias("takers"))
+    everyone = spans.agg(F.count_distinct(key)).scalar()
+    for side in ("a", "b"):
+        pairs = pairs.join(takers.select(F.col("genericName").alias(f"generic_{side}"), F.col("takers").alias(f"patients_{side}")), f"generic_{side}")
+    by_chance = F.col("patients_a").cast("double") * F.col("patients_b")
+    lift = F.col("patients").cast("double") * everyone / by_chance
+    return pairs.select("generic_a", "generic_b", "patients", "patients_a", "patients_b", lift.alias("lift"))

@@ -78,6 +78,14 @@ def concurrent_medications(spark: SparkSession, data_dir: str, salt: str = DEFAU
     return pseudonymise(supply.concurrent_medications(_dispenses(spark, data_dir), "memberNumber"), salt)
 
 
+def medication_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return supply.medication_pairs(_dispenses(spark, data_dir), "memberNumber")
+
+
+def treatment_persistence(spark: SparkSession, data_dir: str, gap: int = 180) -> DataFrame:
+    return episodes.treatment_persistence(_dispenses(spark, data_dir), gap, MEMBER_ERA_KEY)
+
+
 def claim_runoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.claim_runoff(_accepted(spark, data_dir))
 

@@ -51,6 +51,8 @@ CASES = {
     "episodes": (dispensing.treatment_episodes, over_claims, "gap_split_episodes"),
     "adherence": (dispensing.adherence_by_year, over_claims, "covered_days_by_year"),
     "concurrent": (dispensing.concurrent_medications, over_claims, "most_drugs_at_once"),
+    "pairs": (dispensing.medication_pairs, over_claims, "drugs_taken_together"),
+    "persistence": (dispensing.treatment_persistence, over_claims, "first_episode_survival"),
     "runoff": (dispensing.claim_runoff, over_claims, "totals_by_receipt_month"),
     "eras_with_nulls": (
         lambda spark, data_dir: era.medication_era(
