@@ -35,7 +35,9 @@ NOTICES = (
     )),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    # the two share their opening, so each is known by what follows the second condition
+    ("BSD-2-Clause", "materials provided with the distribution. This software is provided by"),
+    ("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -83,7 +85,7 @@ def find_notices(documents: DataFrame, notices: DataFrame) -> DataFrame:
     largest share of a notice's n-grams in a window. Texts that are null or
     have fewer than five words match nothing. Of notices that match the same
     words, only the one that they hold most of counts. Rows that repeat a doc_id count
-    as one document. Other columns are not read.
+    as one document, and so do all rows without one. Other columns are not read.
     """
     spark = documents.sparkSession
     known = prepared(notices).collect()

@@ -128,6 +128,44 @@ def test_file_headers_name_their_licence(spark):
     assert sorted((r.doc_id, r.license) for r in found) == list(enumerate(texts))
 
 
+def test_bsd_texts_are_told_apart(spark):
+    second = "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.\n"
+    third = "3. Neither the name of the Example Institute nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.\n"
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    docs = spark.createDataFrame([(2, f"2. {second}{end}"), (3, f"2. {second}{third}{end}")], "doc_id long, text string")
+    found = license_scan.find_notices(docs, license_scan.common_notices(spark)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(2, "BSD-2-Clause"), (3, "BSD-3-Clause")]
+
+
+def test_altered_notices_match_as_a_check_of_every_window_says(spark):
+    """Notices of invented words, with so many words changed that some fall under the limit."""
+    r = random.Random(4)
+
+    def grams(words):
+        return [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+
+    notices = {f"L{k}": [f"n{k}x{i}" for i in range(size)] for k, size in enumerate((6, 20, 45, 90))}
+    texts = []
+    for name in list(notices) * 12:
+        words = list(notices[name])
+        for at in r.sample(range(len(words)), r.randrange(0, 2 + len(words) // 15)):
+            words[at] = "changed"
+        texts.append([f"a{r.random()}"[2:] for _ in range(r.randrange(150))] + words + [f"b{r.randrange(50)}" for _ in range(r.randrange(150))])
+    expected = set()
+    for doc, words in enumerate(texts):
+        held = grams(words)
+        for name, notice in notices.items():
+            known = set(grams(notice))
+            size = 2 * len(known)
+            if any(len(known & set(held[at : at + size])) >= 0.8 * len(known) for at in range(0, len(held), len(known))):
+                expected.add((doc, name))
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(None, "x"), (99, None)], "doc_id long, text string")
+    known = spark.createDataFrame([(name, " ".join(words)) for name, words in notices.items()], license_scan.NOTICE_SCHEMA)
+    found = {(row.doc_id, row.license) for row in license_scan.find_notices(docs, known).collect()}
+    assert found == expected and 10 < len(expected) < len(texts)
+    assert license_scan.find_notices(docs.where("false"), known).count() == 0
+
+
 def day(n):
     return dt.datetime(2024, 1, n)
 
