@@ -2,7 +2,9 @@
 
 1. Each text gets a MinHash signature of its n-grams, cut into bands. The
    number of bands and rows in each follow from the threshold and the share
-   of similar pairs that must meet in a band.
+   of similar pairs that must meet in a band. As many rows as the hashes allow
+   keep unlike texts apart: of pairs with an index of 0.3, under one in a
+   hundred meets.
 2. Equal texts form one class, for which its smallest document stands.
 3. Classes that share a band belong to one group. Only links to the smallest
    class of a band are made, never all pairs.
@@ -28,7 +30,7 @@ from rxclaims.llm.tables import stored
 from rxclaims.llm.text_batches import Words, forget, slices
 from rxclaims.llm.tiles import Links, compare
 
-N, THRESHOLD, RECALL, MOST_HASHES = 5, 0.8, 0.9999, 96
+N, THRESHOLD, RECALL, MOST_HASHES = 5, 0.8, 0.9999, 300
 #: Bytes of text in a tile; each text counts as so many more, which bounds their number.
 TILE_BYTES, TEXT_BYTES = 8 << 20, 4000
 #: N-grams that are compared at once.

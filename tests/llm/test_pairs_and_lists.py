@@ -87,8 +87,10 @@ def test_similar_texts_match_brute_force_in_any_tiling(spark, monkeypatch):
 
 
 def test_bands_reach_the_wanted_recall():
-    bands, rows = ngram_join.band_plan(0.8, 0.9999, 96)
-    assert 1 - (1 - 0.8**rows) ** bands >= 0.9999 and bands * rows <= 96
+    for most in (96, ngram_join.MOST_HASHES):
+        bands, rows = ngram_join.band_plan(0.8, 0.9999, most)
+        assert 1 - (1 - 0.8**rows) ** bands >= 0.9999 and bands * rows <= most
+    assert 1 - (1 - 0.3**rows) ** bands < 0.01
 
 
 def test_links_are_counted_once():
