@@ -145,3 +145,14 @@ def test_a_large_patient_is_written_by_several_tasks(spark, tmp_dir):
     rows = spark.range(1000).selectExpr("'p1' as patientId", "id as n")
     parquet.write_by_patient(rows, f"{tmp_dir}/hot", tasks=8, files_per_patient=4)
     assert len([f for f in os.listdir(f"{tmp_dir}/hot/patientId=p1") if f.endswith(".parquet")]) > 1
+
+
+def test_a_patient_folder_holds_nothing_but_its_rows(spark, tmp_dir):
+    ids = ["p1", "a b%/c=d:e", "", None, "p2"]  # made up to need escapes in folder names
+    rows = spark.createDataFrame([(p, i) for i, p in enumerate(ids * 3)], "patientId string, n int")
+    parquet.write_by_patient(rows, f"{tmp_dir}/few", tasks=2)
+    assert len(os.listdir(f"{tmp_dir}/few/patientId=p1")) == 1
+    back = parquet.read_by_patient(spark, f"{tmp_dir}/few", rows.schema).collect()
+    assert sorted((r.n, r.patientId) for r in back) == [(i, p or None) for i, p in enumerate(ids * 3)]
+    parquet.write_by_patient(rows, f"{tmp_dir}/few", mode="append")
+    assert spark.read.parquet(f"{tmp_dir}/few").count() == 30
