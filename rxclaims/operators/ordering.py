@@ -5,7 +5,9 @@ repeated rows). Keys with one value of the leading sort column form a range:
 counts run on inside each range, and the totals of the ranges are carried from
 one to the next. So one patient's keys are numbered by as many tasks as there
 are ranges, and what is in one place is a row for each range (a product or a
-day). Rows get their position back with an equi-join on the key.
+day). Rows get their position back with an equi-join on the key. Both joins
+are merges: the sides grow with the table, and the size of a compressed file
+says too little to send one of them whole to every task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -27,12 +29,12 @@ def rank_within(df: DataFrame, partition: list, order: list) -> DataFrame:
     ranges = counts.groupBy(*in_range).agg(F.sum("_n").alias("_total"))
     ranges = ranges.select(*[F.col(c).alias(f"_r{i}") for i, c in enumerate(in_range)], earlier("_total", partition, order[:1]).alias("_before"))
     inside = counts.withColumn("_inside", earlier("_n", in_range, order[1:]) if order[1:] else F.lit(0))
-    carried = inside.join(ranges, [F.col(c).eqNullSafe(F.col(f"_r{i}")) for i, c in enumerate(in_range)])
+    carried = inside.join(ranges.hint("merge"), [F.col(c).eqNullSafe(F.col(f"_r{i}")) for i, c in enumerate(in_range)])
     positions = carried.select(
         *[F.col(c).alias(alias[c]) for c in keys], (F.col("_before") + F.col("_inside") + 1).cast("bigint").alias("position")
     )
     cond = [F.col(c).eqNullSafe(F.col(alias[c])) for c in keys]
-    return df.join(positions, cond, "inner").select(*df.columns, "position")
+    return df.join(positions.hint("merge"), cond, "inner").select(*df.columns, "position")
 
 
 def order_fills_by_date(dispenses: DataFrame) -> DataFrame:

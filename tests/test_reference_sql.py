@@ -103,3 +103,10 @@ def test_matches_reference_sql(spark, dataset, case):
     expected = con.execute(base(name)).fetchall()
     actual = [tuple(r) for r in job(spark, data_dir).collect()]
     assert_same_rows(actual, expected, case)
+
+
+def test_positions_are_joined_without_sending_a_side_whole(spark):
+    """However small a compressed table looks, its keys aren't gathered for a broadcast."""
+    records = spark.createDataFrame([("P", "1", "2020-01-01")], "patientId string, ndc9 string, fillDate string")
+    plan = order_patient_records(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
