@@ -126,9 +126,18 @@ def plain_path(path: Column) -> Column:
     return F.url_decode(F.replace(F.regexp_replace(path, r"^file:(//)?", ""), F.lit("+"), F.lit("%2B")))
 
 
-def read_numbered_lines(spark: SparkSession, root: str, files: list | None = None) -> DataFrame:
-    """Every physical line of the files under `root` (or of the listed `files`
-    under it) with its 1-based line number.
+def text_with_place(text: DataFrame) -> DataFrame:
+    """The lines of a scan of text files with what the scan knows of each line's place, for `number_lines`."""
+    return text.select(
+        F.col("value").alias("line"),
+        plain_path(F.col("_metadata.file_path")).alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("_metadata.file_modification_time").alias("_mtime"),
+    )
+
+
+def number_lines(placed: DataFrame, root: str) -> DataFrame:
+    """Lines of files under `root`, in the order of their scan, with 1-based line numbers.
 
     Output: file_name (path relative to root), line_no, line, delivered_at
     (the file's modification time, which stands for its arrival).
@@ -137,18 +146,8 @@ def read_numbered_lines(spark: SparkSession, root: str, files: list | None = Non
     if root_path.startswith("file:"):
         root_path = root_path.split(":", 1)[1].lstrip("/")
         root_path = "/" + root_path
-    if files:
-        text = spark.read.text(files)
-    else:
-        text = spark.read.option("recursiveFileLookup", "true").text(root)
     # Evaluated directly on the scan, before any shuffle, so ids follow file order.
-    scanned = text.select(
-        F.col("value").alias("line"),
-        plain_path(F.col("_metadata.file_path")).alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
+    scanned = placed.select("*", F.monotonically_increasing_id().alias("_row"))
     splits = scanned.groupBy("_path", "_block").agg(
         F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
@@ -165,6 +164,11 @@ def read_numbered_lines(spark: SparkSession, root: str, files: list | None = Non
     )
 
 
+def read_numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every physical line of the files under `root`, as `number_lines` gives them."""
+    return number_lines(text_with_place(spark.read.option("recursiveFileLookup", "true").text(root)), root)
+
+
 def scan_claims_csv(spark: SparkSession, root: str) -> DataFrame:
     """Claim rows of every CSV file under `root`, bound by header name, all text."""
     return bind_by_header(read_numbered_lines(spark, root).select("file_name", "line_no", "line"))

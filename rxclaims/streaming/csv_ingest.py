@@ -1,19 +1,22 @@
 """Pick up CSV claim files as they land and turn them into claim rows, each file once.
 
 The text file source discovers new files and records them in its checkpoint.
-For each batch the handler reads exactly those files again as a static scan,
-which gives exact line numbers (see rxclaims.sources.csv_lines), skips any
-file name already ingested, and writes the rows under the batch's own
-partition, so a replayed batch rewrites the same rows.
+The handler numbers the lines of each batch by their place in its scan (see
+rxclaims.sources.csv_lines), skips any file name already ingested, and writes
+the rows under the batch's own partition, so a replayed batch rewrites the
+same rows. File names never pass through one place, so a batch may hold many
+files; as each batch has a fixed cost, few large ones are cheaper.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rxclaims.sources.csv_lines import bind_by_header, read_numbered_lines
+from rxclaims.sources.csv_lines import bind_by_header, number_lines, text_with_place
 from rxclaims.streaming.state import overwrite_partitions, read_state
 
+FILES_PER_BATCH = 100_000
+
 INGEST_COLUMNS = [
     "file_name", "line_no", "malformed", "mbr01_member_number", "clm09_date_of_service",
     "clm10_product_service_identification", "clm11_product_service_name", "clm12_product_service_generic_name",
@@ -34,22 +37,17 @@ class CsvIngest:
         self.landing = landing.rstrip("/")
         self.table = table
 
-    def stream(self, spark: SparkSession, files_per_batch: int = 100) -> DataFrame:
-        return (
+    def stream(self, spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        return text_with_place(
             spark.readStream.option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", "36500d")
             .option("recursiveFileLookup", "true")
             .text(self.landing)
-            .select(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))).alias("file_path"))
         )
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # One row per new file; the list is bounded by the files per batch.
-        paths = sorted({r.file_path for r in batch.select("file_path").distinct().collect()})
-        if not paths:
-            return
-        lines = read_numbered_lines(spark, self.landing, paths)
+        lines = number_lines(batch, self.landing)
         done = read_state(spark, self.table, INGEST_SCHEMA).where(F.col("batch") != batch_id).select("file_name").distinct()
         rows = bind_by_header(lines.select("file_name", "line_no", "line")).join(done, "file_name", "left_anti")
         overwrite_partitions(rows.withColumn("batch", F.lit(batch_id).cast("bigint")), self.table, "batch")
@@ -57,7 +55,7 @@ class CsvIngest:
     def result(self, spark: SparkSession) -> DataFrame:
         return read_state(spark, self.table, INGEST_SCHEMA).select(*INGEST_COLUMNS)
 
-    def run_available(self, spark: SparkSession, checkpoint: str, files_per_batch: int = 100) -> None:
+    def run_available(self, spark: SparkSession, checkpoint: str, files_per_batch: int = FILES_PER_BATCH) -> None:
         query = (
             self.stream(spark, files_per_batch).writeStream.foreachBatch(self.handle_batch)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
