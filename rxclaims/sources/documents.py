@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rxclaims.functions import parse_stored_date
+from rxclaims.session import many_small_files
 from rxclaims.sources.csv_lines import plain_path
 
 # Record fields as they are read from JSON (numbers leniently, as doubles).
@@ -50,12 +51,13 @@ def read_document_files(spark: SparkSession, root: str, file_glob: str) -> DataF
     root_path = root.rstrip("/")
     if root_path.startswith("file:"):
         root_path = "/" + root_path.split(":", 1)[1].lstrip("/")
-    df = (
-        spark.read.option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", file_glob)
-        .option("wholetext", "true")
-        .text(root)
-    )
+    with many_small_files(spark):
+        df = (
+            spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", file_glob)
+            .option("wholetext", "true")
+            .text(root)
+        )
     path = plain_path(F.col("_metadata.file_path"))
     return df.select(F.substr(path, F.lit(len(root_path) + 2)).alias("path"), F.col("value").alias("body"))
 
