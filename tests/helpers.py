@@ -1,7 +1,9 @@
 """Shared test helpers: raw claim rows built in tests, and multiset comparison."""
 
 import math
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from decimal import Decimal
 
 from rxclaims import schemas as S
@@ -59,3 +61,20 @@ def assert_same_rows(actual, expected, label=""):
             f"{label}: {len(actual)} vs {len(expected)} rows; only actual {list((a - e).items())[:3]}; "
             f"only expected {list((e - a).items())[:3]}"
         )
+
+
+@contextmanager
+def most_tasks(spark):
+    """Gives a function that tells, after the block, how many tasks its largest stage had."""
+    sc, group = spark.sparkContext, uuid.uuid4().hex
+    tracker = sc.statusTracker()
+
+    def most():
+        jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+        return max(stage.numTasks for job in jobs for stage in map(tracker.getStageInfo, job.stageIds) if stage)
+
+    sc.setJobGroup(group, "counted tasks")
+    try:
+        yield most
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
