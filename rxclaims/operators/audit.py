@@ -1,34 +1,35 @@
 """Line-level audits: resubmitted copies and reversal pairs."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxclaims import schemas as S
 
 
+def _line_digest() -> Column:
+    """SHA-256 of the eleven raw claim fields, each with its length before it; a null has none."""
+    fields = [F.concat(F.coalesce(F.length(c).cast("string"), F.lit("")), F.lit(":"), F.coalesce(c, F.lit(""))) for c in S.RAW_COLUMNS]
+    return F.unhex(F.sha2(F.concat(*fields), 256))
+
+
 def resubmitted_claims(raw: DataFrame) -> DataFrame:
     """Lines equal to an earlier line in all eleven raw claim fields (null equals null),
     with the smallest claim_seq of their copies.
 
-    The first copy per field combination is found with an aggregate (partial
-    aggregation shrinks a large group of copies on every task); lines then meet
-    it through an equi-join on the eleven fields, which adaptive execution
+    Lines are compared by a digest of their fields, so only 32 bytes of a line
+    and its claim_seq are shuffled. The first copy per digest is found with an
+    aggregate (partial aggregation shrinks a large group of copies on every
+    task); lines then meet it through an equi-join, which adaptive execution
     splits when one group of copies is very large.
     """
-    alias = {c: f"_f{i}" for i, c in enumerate(S.RAW_COLUMNS)}
+    lines = raw.select("claim_seq", _line_digest().alias("digest"))
     firsts = (
-        raw.groupBy(*S.RAW_COLUMNS)
-        .agg(F.min("claim_seq").alias("first_seq"), F.count(F.lit(1)).alias("_copies"))
-        .where(F.col("_copies") >= 2)
-        .select(*[F.col(c).alias(alias[c]) for c in S.RAW_COLUMNS], "first_seq")
-    )
-    cond = [F.col(c).eqNullSafe(F.col(alias[c])) for c in S.RAW_COLUMNS]
-    return (
-        raw.select("claim_seq", *S.RAW_COLUMNS)
-        .join(firsts, cond, "inner")
-        .where(F.col("claim_seq") > F.col("first_seq"))
-        .select("claim_seq", "first_seq")
+        lines.groupBy("digest")
+        .agg(F.min("claim_seq").alias("first_seq"), F.count(F.lit(1)).alias("copies"))
+        .where("copies >= 2")
+        .select("digest", "first_seq")
     )
+    return lines.join(firsts, "digest").where("claim_seq > first_seq").select("claim_seq", "first_seq")
 
 
 # Consecutive claim_seq values that share one block of the reversal search;

@@ -1,12 +1,16 @@
-"""Reversal matching over invented lines, checked against a brute-force search.
+"""Resubmitted lines, and reversal matching over invented lines, checked against a brute-force search.
 
 The block size is made tiny so matches cross block boundaries, a reversal
 arrives before any original, several reversals take the same original and one
 key holds most of the lines.
 """
 
+import re
+from contextlib import redirect_stdout
 from decimal import Decimal
+from io import StringIO
 
+from rxclaims import schemas as S
 from rxclaims.operators import audit, claims
 from tests.helpers import assert_same_rows, raw_claims
 
@@ -64,3 +68,16 @@ def test_reversal_matching_has_one_row_per_reversal(spark):
     accepted = claims.accepted_claims(raw_claims(spark, [_line(*s) for s in SHAPES]))
     rows = audit.reversal_matching(accepted, block=4).collect()
     assert len(rows) == len({r.claim_seq for r in rows}) == sum(1 for s in SHAPES if Decimal(s[4]) < 0)
+
+
+def test_resubmitted_lines_equal_in_every_field(spark):
+    def line(seq, brand="AB", generic="C", days="30"):
+        return (seq, "M1", "2021-01-01", "00011000101", brand, generic, "30", days, "1 MG", "0", "TABLET", "ORAL")
+
+    lines = [line(9), line(2), line(5), line(3, "A", "BC"), line(4, days=None), line(6, days=""), line(7, days=None), line(8, "AB1:C", "")]
+    found = audit.resubmitted_claims(raw_claims(spark, lines))
+    assert_same_rows(found.collect(), [(5, 2), (9, 2), (7, 4)])
+    with redirect_stdout(StringIO()) as plan:
+        found.explain()
+    shuffled = re.findall(r"Exchange hashpartitioning\(.*", plan.getvalue())
+    assert shuffled and not any(S.MEMBER in keys for keys in shuffled)  # whole lines are not sent around
