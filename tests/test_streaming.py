@@ -176,3 +176,16 @@ def test_parts_that_become_empty_show_no_old_rows(spark, tmp_dir):
             after.write("t", spark.createDataFrame(rows, schema), [0, 1])
             after.commit(spark)
             assert sorted(map(tuple, Generation.before(spark, tmp_dir).read(spark, "t", typed).collect())) == rows
+
+
+def test_batches_wait_to_be_merged_together(spark, tmp_dir):
+    state = ClaimState(f"{tmp_dir}/state", mode="monthly", buckets=2, merge_every=2)
+    taken, merged = {}, []
+    for batch, delivery in enumerate([FIRST, SECOND, THIRD]):
+        state.handle_batch(batch_of(spark, delivery), batch)
+        taken |= delivery
+        expected = medication_dispense(claims.accepted_claims(batch_of(spark, taken)))
+        assert_same_rows(state.dispenses(spark).collect(), expected.collect(), f"batch {batch}")
+        merged.append(Generation.before(spark, state.root).written("dispense"))
+    assert merged == [-1, 1, 1]
+    assert_same_rows(state.monthly(spark).collect(), monthly_dispense_volume(expected).collect(), "monthly")
