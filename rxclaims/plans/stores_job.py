@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rxclaims.functions import DEFAULT_SALT, month_start
 from rxclaims.operators import claims, spans
 from rxclaims.operators.dispense import medication_dispense
-from rxclaims.session import new_run_dir
+from rxclaims.session import grouped_reads, new_run_dir
 from rxclaims.sinks.lookup import find_members, write_lookup_store
 from rxclaims.sources.tables import read_claims
 from rxclaims.streaming.state import in_values, overwrite_partitions, read_state, staged
@@ -16,7 +16,8 @@ from rxclaims.streaming.state import in_values, overwrite_partitions, read_state
 def patient_lookup(spark: SparkSession, data_dir: str, members: tuple[str, ...] = ("W0000000007",), salt: str = DEFAULT_SALT) -> DataFrame:
     """Store all dispenses for lookups, then find those of a few members."""
     store = new_run_dir(spark, "dispense-lookup")
-    write_lookup_store(medication_dispense(claims.accepted_claims(read_claims(spark, data_dir)), salt), store)
+    with grouped_reads(spark):
+        write_lookup_store(medication_dispense(claims.accepted_claims(read_claims(spark, data_dir)), salt), store)
     return find_members(spark, store, list(members), salt=salt)
 
 

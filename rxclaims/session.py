@@ -15,6 +15,8 @@ from pyspark.sql import SparkSession
 
 #: Bytes that opening a small file counts as when files are dealt to tasks.
 SMALL_FILE = 256 << 10
+#: Bytes of files that a task reads where it groups all rows in them.
+GROUPED_READ = 16 << 20
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -29,6 +31,32 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def grouped_reads(spark: SparkSession) -> Iterator[None]:
+    """Small shares of the input for jobs that group the rows they read, in force while its block runs.
+
+    Before a shuffle each task sorts all its rows, which take twenty times the
+    bytes of their Parquet files or more. With Spark's usual shares of 128 MB
+    that is gigabytes for each task.
+    """
+    share = "spark.sql.files.maxPartitionBytes"
+    usual = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(share))
+    with _settings(spark, {share: min(usual, GROUPED_READ)}):
+        yield
+
+
 @contextmanager
 def many_small_files(spark: SparkSession) -> Iterator[None]:
     """Settings for datasets with a folder for each patient, in force while its block runs.
@@ -38,14 +66,9 @@ def many_small_files(spark: SparkSession) -> Iterator[None]:
     their work.
     """
     listing, opening = "spark.sql.sources.parallelPartitionDiscovery.parallelism", "spark.sql.files.openCostInBytes"
-    before = {name: spark.conf.get(name) for name in (listing, opening)}
-    spark.conf.set(listing, min(int(before[listing]), 4 * spark.sparkContext.defaultParallelism))
-    spark.conf.set(opening, SMALL_FILE)
-    try:
+    tasks = min(int(spark.conf.get(listing)), 4 * spark.sparkContext.defaultParallelism)
+    with _settings(spark, {listing: tasks, opening: SMALL_FILE}):
         yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:

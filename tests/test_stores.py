@@ -5,13 +5,14 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from rxclaims import session
 from rxclaims.functions import pseudonym
 from rxclaims.operators import claims
 from rxclaims.operators.dispense import medication_dispense
 from rxclaims.plans import stores_job
 from rxclaims.sinks.lookup import find_members, write_lookup_store
 from rxclaims.sources.tables import read_claims
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, most_tasks, raw_claims
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,17 @@ def test_days_are_updated_alone_and_repeats_change_nothing(spark, accepted, tmp_
     found = {r.first_day.year: r.members_estimate for r in stores_job.spans.members_in_spans(after, spans.union(spans)).collect()}
     exact = accepted.where("fillDate between '2017-02-20' and '2017-04-03'").select("memberNumber").distinct().count()
     assert found[2030] == 0 and found[2017] == pytest.approx(exact, rel=0.05)
+
+
+@pytest.mark.parametrize("job", [stores_job.patient_lookup])
+def test_lines_are_grouped_in_small_shares(spark, tmp_dir, monkeypatch, job):
+    # An invented claim line, stored in 20 files.
+    line = raw_claims(spark, [(1, "M1", "2020-01-05", "00011000101", "A", "X", "30", "30", "5 MG", "0", "TABLET", "ORAL")])
+    for _ in range(20):
+        line.coalesce(1).write.mode("append").parquet(f"{tmp_dir}/pharmacy_claims.parquet")
+    monkeypatch.setattr(session, "GROUPED_READ", 1 << 20)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    with most_tasks(spark) as most:
+        job(spark, tmp_dir)
+    assert most() >= 20
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
