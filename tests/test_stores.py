@@ -9,7 +9,7 @@ from rxclaims import session
 from rxclaims.functions import pseudonym
 from rxclaims.operators import claims
 from rxclaims.operators.dispense import medication_dispense
-from rxclaims.plans import claims_job, stores_job
+from rxclaims.plans import claims_job, members_job, stores_job
 from rxclaims.sinks.lookup import find_members, write_lookup_store
 from rxclaims.sources.tables import read_claims
 from tests.helpers import assert_same_rows, most_tasks, raw_claims
@@ -68,7 +68,7 @@ def test_days_are_updated_alone_and_repeats_change_nothing(spark, accepted, tmp_
     assert found[2030] == 0 and found[2017] == pytest.approx(exact, rel=0.05)
 
 
-@pytest.mark.parametrize("job", [stores_job.patient_lookup, claims_job.claims_to_eras])
+@pytest.mark.parametrize("job", [stores_job.patient_lookup, claims_job.claims_to_eras, members_job.merge_split_patients])
 def test_lines_are_grouped_in_small_shares(spark, tmp_dir, monkeypatch, job):
     # An invented claim line, stored in 20 files.
     line = raw_claims(spark, [(1, "M1", "2020-01-05", "00011000101", "A", "X", "30", "30", "5 MG", "0", "TABLET", "ORAL")])
